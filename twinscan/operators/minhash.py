@@ -99,8 +99,8 @@ def text_shingle_set(text: str, k: int, include_last: bool) -> set[str]:
     return {text[i:i + k] for i in range(max(stop, 0))}
 
 
-def _band_batch(ids: list[int], minima: list[np.ndarray], grid: np.ndarray, bands: int,
-                rows: int) -> pa.RecordBatch:
+def _band_batch(ids: list, minima: list[np.ndarray], grid: np.ndarray, bands: int,
+                rows: int, key_type: pa.DataType = pa.int64()) -> pa.RecordBatch:
     n = len(ids)
     if n == 0:
         values = np.empty(0, dtype=np.int64)
@@ -109,13 +109,13 @@ def _band_batch(ids: list[int], minima: list[np.ndarray], grid: np.ndarray, band
     offsets = np.arange(0, n * bands * rows + 1, rows, dtype=np.int32)
     sig = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int64()))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(np.asarray(ids, dtype=np.int64), bands), type=pa.int64()),
+        [pa.array(ids, type=key_type).take(pa.array(np.repeat(np.arange(n, dtype=np.int64), bands))),
          pa.array(np.tile(np.arange(1, bands + 1, dtype=np.int32), n), type=pa.int32()),
          sig],
         names=["doc_id", "band_id", "signature"])
 
 
-def _text_signer(params: ScanParams):
+def _text_signer(params: ScanParams, key_type: pa.DataType = pa.int64()):
     salts, grid = params.salt_grid()
     grid_arr = np.asarray(grid, dtype=np.int64)
     include_last = params.shingle_mode == "textbook"
@@ -132,26 +132,26 @@ def _text_signer(params: ScanParams):
                     continue
                 ids.append(doc_id)
                 minima.append(_min_over(cache, list(shingles)))
-            yield _band_batch(ids, minima, grid_arr, params.bands, params.rows)
+            yield _band_batch(ids, minima, grid_arr, params.bands, params.rows, key_type)
 
     return sign
 
 
-def _token_signer(params: ScanParams):
+def _token_signer(params: ScanParams, key_type: pa.DataType = pa.int64()):
     salts, grid = params.salt_grid()
     grid_arr = np.asarray(grid, dtype=np.int64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _cache(salts)
         for batch in batches:
-            groups: dict[int, set[str]] = {}
+            groups: dict = {}
             for key, token in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if key is None or token is None:
                     continue
                 groups.setdefault(key, set()).add(token)
             ids = list(groups)
             minima = [_min_over(cache, list(groups[i])) for i in ids]
-            yield _band_batch(ids, minima, grid_arr, params.bands, params.rows)
+            yield _band_batch(ids, minima, grid_arr, params.bands, params.rows, key_type)
 
     return sign
 
@@ -181,11 +181,19 @@ def sign_texts(docs: DataFrame, params: ScanParams = DEFAULT, id_col: str = "doc
     return merge_signatures(partial, params.rows)
 
 
+def _schema(string_ids: bool) -> T.StructType:
+    return T.StructType([T.StructField("doc_id", T.StringType() if string_ids else T.LongType()),
+                         *SIGNATURE_SCHEMA.fields[1:]])
+
+
 def unmerged_text_signatures(docs: DataFrame, params: ScanParams = DEFAULT, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
-    """One signature per input row and band, before rows sharing an id are merged."""
-    src = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return src.mapInArrow(_text_signer(params), SIGNATURE_SCHEMA)
+                             text_col: str = "text", string_ids: bool = False) -> DataFrame:
+    """One signature per input row and band, before rows sharing an id are
+    merged; ids are bigint, or strings with ``string_ids``."""
+    src = docs.select(F.col(id_col).cast("string" if string_ids else "long").alias("doc_id"),
+                      F.col(text_col).alias("text"))
+    key_type = pa.string() if string_ids else pa.int64()
+    return src.mapInArrow(_text_signer(params, key_type), _schema(string_ids))
 
 
 def sign_tokens(tokens: DataFrame, params: ScanParams = DEFAULT, id_col: str = "id",
@@ -227,7 +235,8 @@ def compatibility(left: DataFrame, right: DataFrame) -> DataFrame:
         aggs.append(F.count(F.when(F.size("signature") != F.col("rows"), 1)).alias(f"{side}_badlen"))
         return df.agg(*aggs)
 
-    both = summary(left, "l").crossJoin(summary(right, "r"))
+    # two one-row summaries side by side
+    both = summary(left, "l").join(summary(right, "r"), how="inner")
     flags = []
     for c in PARAMETER_COLUMNS:
         single_l = (F.col(f"l_{c}_n") == 1) & (F.col(f"l_{c}_nulls") == 0)

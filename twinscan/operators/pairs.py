@@ -21,31 +21,37 @@ from twinscan.functions.text import char_shingles
 BLOCK_SIZE = 512
 
 
-def bucket_pairs(keys: DataFrame, id_col: str = "doc_id", block_size: int = BLOCK_SIZE) -> DataFrame:
-    """(a, b, band_id) for every pair a < b sharing a bucket (band_id, signature)."""
-    k = keys.select("band_id", "signature", F.col(id_col).alias("id"))
-    sizes = (k.groupBy("band_id", "signature").agg(F.count("*").alias("n"))
+def bucket_pairs(keys: DataFrame, id_col: str = "doc_id", block_size: int = BLOCK_SIZE,
+                 key_cols: tuple[str, ...] = ("band_id", "signature")) -> DataFrame:
+    """(a, b, *key_cols) for every pair of ids a < b sharing a key.
+
+    Each key's members are split into ceil(n / block_size) blocks by a hash
+    of the id, and every pair of blocks is joined as its own key, so the
+    pairs of a very large group are spread over many tasks."""
+    keys_ = list(key_cols)
+    k = keys.select(*keys_, F.col(id_col).alias("id"))
+    sizes = (k.groupBy(*keys_).agg(F.count("*").alias("n"))
              .where(F.col("n") >= 2)
              .withColumn("nb", F.ceil(F.col("n") / F.lit(block_size)).cast("int")))
-    members = (k.join(sizes, ["band_id", "signature"])
+    members = (k.join(sizes, keys_)
                .withColumn("blk", F.pmod(F.xxhash64("id"), F.col("nb")).cast("int")))
-    # a member of block i meets block j in cell (min(i, j), max(i, j))
     other = F.explode(F.sequence(F.lit(0), F.col("nb") - 1))
-    left = (members.select("band_id", "signature", "id", "blk", other.alias("o"))
-            .select("band_id", "signature", F.col("id").alias("a"),
+    # a member of block i meets every block j in cell (min(i, j), max(i, j))
+    left = (members.select(*keys_, "id", "blk", other.alias("o"))
+            .select(*keys_, F.col("id").alias("a"),
                     F.least("blk", "o").alias("c1"), F.greatest("blk", "o").alias("c2"),
                     F.col("blk").alias("blk_a")))
-    right = (members.select("band_id", "signature", "id", "blk", other.alias("o"))
+    # on the other side a member appears only in cells where its block is the lower one
+    right = (members.select(*keys_, "id", "blk", other.alias("o"))
              .where(F.col("o") >= F.col("blk"))
-             .select("band_id", "signature", F.col("id").alias("b"),
+             .select(*keys_, F.col("id").alias("b"),
                      F.col("blk").alias("c1"), F.col("o").alias("c2")))
-    # right holds member b once per cell whose lower block is b's own; left
-    # holds a in every cell it meets. A pair in blocks i <= j meets in (i, j)
-    # with b from block i, a from block j, or both in block i when i == j.
-    joined = left.join(right, ["band_id", "signature", "c1", "c2"])
+    joined = left.join(right, keys_ + ["c1", "c2"])
+    # a pair in blocks i < j is kept once, with a from j and b from i;
+    # within one block, once with a < b
     own = (F.col("blk_a") == F.col("c2")) & ((F.col("c1") != F.col("c2")) | (F.col("a") < F.col("b")))
     return (joined.where(own)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "band_id"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *keys_))
 
 
 def candidate_pairs(signatures: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -27,31 +27,35 @@ _DECODED = T.StructType([
     T.StructField("n_replaced", T.LongType()),
     T.StructField("bad_gzip", T.BooleanType()),
     T.StructField("invalid_utf8", T.BooleanType()),
+    T.StructField("bom", T.BooleanType()),
+    T.StructField("crlf", T.BooleanType()),
 ])
 
-_REPLACEMENT_BYTES = "�".encode("utf-8")
+_REPLACEMENT_BYTES = "\ufffd".encode("utf-8")
 
 
 def decode_bytes(content: bytes | None, gzipped: bool) -> tuple:
-    """(text, n_replaced, bad_gzip, invalid_utf8) for one file's bytes."""
+    """(text, n_replaced, bad_gzip, invalid_utf8, bom, crlf) for one file's
+    bytes; the flags describe the bytes after unpacking."""
     if content is None:
-        return None, None, False, False
+        return None, None, False, False, False, False
     data = bytes(content)
     if gzipped:
         try:
             data = gzip.decompress(data)
         except (OSError, EOFError, zlib.error):
-            return None, None, True, False
+            return None, None, True, False, False, False
     text = data.decode("utf-8", "replace")
-    n_replaced = text.count("�") - data.count(_REPLACEMENT_BYTES)
-    return text, n_replaced, False, n_replaced > 0
+    # a U+FFFD written as valid bytes is text, not a replacement
+    n_replaced = text.count("\ufffd") - data.count(_REPLACEMENT_BYTES)
+    return text, n_replaced, False, n_replaced > 0, data.startswith(b"\xef\xbb\xbf"), b"\r\n" in data
 
 
 @F.pandas_udf(_DECODED)
 def decode_file(content: pd.Series, gzipped: pd.Series) -> pd.DataFrame:
     """Arrow-batched decoding of file bytes (gzip, then UTF-8 with replacement)."""
     rows = [decode_bytes(c, bool(g)) for c, g in zip(content, gzipped)]
-    return pd.DataFrame(rows, columns=["text", "n_replaced", "bad_gzip", "invalid_utf8"])
+    return pd.DataFrame(rows, columns=[f.name for f in _DECODED.fields])
 
 
 def file_name(path: F.Column) -> F.Column:
