@@ -51,3 +51,15 @@ def test_words_and_ngrams(spark):
     assert rows[0].w == ["a", "b", "c d", "e", "f"]
     assert rows[0].g == ["a b c d", "b c d e", "c d e f"]
     assert rows[1].g == [] and rows[2].w == [] and rows[2].g == []
+
+
+def test_batched_md5_matches_hashlib():
+    import random
+
+    from twinscan.functions.hashing import hash_rows_hashlib
+    from twinscan.params import ScanParams
+    salts, _ = ScanParams().salt_grid()
+    rnd = random.Random(5)
+    toks = ["".join(rnd.choice("ab é😀\n\tΩ\x00") for _ in range(rnd.choice([0, 1, 3, 9, 30])))
+            for _ in range(200)] + ["x" * 60, "y" * 51]
+    assert (hash_rows(toks, salts) == hash_rows_hashlib(toks, salts)).all()

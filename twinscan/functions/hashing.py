@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinscan.functions.md5_batch import salted_hashes
+
 
 def salted_hash(token: Column, salt: Column) -> Column:
     """Column form of h(token, salt) as a signed bigint."""
@@ -31,7 +33,13 @@ def hash_value(token: str, salt: int) -> int:
 
 
 def hash_rows(tokens: list[str], salts: list[int]) -> np.ndarray:
-    """Matrix of h(token, salt): one row per token, one column per salt."""
+    """Matrix of h(token, salt): one row per token, one column per salt
+    (lane-parallel MD5 in NumPy)."""
+    return salted_hashes(tokens, salts)
+
+
+def hash_rows_hashlib(tokens: list[str], salts: list[int]) -> np.ndarray:
+    """The same matrix digest by digest with hashlib."""
     md5 = hashlib.md5
     suffixes = [str(s).encode("ascii") for s in salts]
     out = np.empty((len(tokens), len(salts)), dtype=np.int64)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from twinscan.functions.hashing import hash_rows
 from twinscan.params import DEFAULT, ScanParams
+from twinscan.session import spread
 
 SIGNATURE_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -190,21 +191,26 @@ def unmerged_text_signatures(docs: DataFrame, params: ScanParams = DEFAULT, id_c
                              text_col: str = "text", string_ids: bool = False) -> DataFrame:
     """One signature per input row and band, before rows sharing an id are
     merged; ids are bigint, or strings with ``string_ids``."""
-    src = docs.select(F.col(id_col).cast("string" if string_ids else "long").alias("doc_id"),
-                      F.col(text_col).alias("text"))
+    src = spread(docs.select(F.col(id_col).cast("string" if string_ids else "long").alias("doc_id"),
+                             F.col(text_col).alias("text")))
     key_type = pa.string() if string_ids else pa.int64()
     return src.mapInArrow(_text_signer(params, key_type), _schema(string_ids))
 
 
 def sign_tokens(tokens: DataFrame, params: ScanParams = DEFAULT, id_col: str = "id",
-                token_col: str = "token") -> DataFrame:
+                token_col: str = "token", string_ids: bool = False) -> DataFrame:
     """Signatures of the token sets of ids, from a table of (id, token) rows.
 
     Each Arrow batch is reduced to partial signatures per id, and the partial
-    signatures are merged per id. Output (doc_id, band_id, signature).
+    signatures are merged per id, so an id with very many tokens is spread
+    over many tasks. Output (doc_id, band_id, signature); ids are bigint, or
+    strings with ``string_ids``.
     """
-    src = tokens.select(F.col(id_col).cast("long").alias("id"), F.col(token_col).cast("string").alias("token"))
-    partial = src.mapInArrow(_token_signer(params), SIGNATURE_SCHEMA)
+    id_type = "string" if string_ids else "long"
+    src = spread(tokens.select(F.col(id_col).cast(id_type).alias("id"),
+                               F.col(token_col).cast("string").alias("token")))
+    key_type = pa.string() if string_ids else pa.int64()
+    partial = src.mapInArrow(_token_signer(params, key_type), _schema(string_ids))
     return merge_signatures(partial, params.rows)
 
 

@@ -270,7 +270,7 @@ def likely_copy_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_year_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verified pairs that reuse an earlier year's hand-in of the same task."""
     c = Corpus(spark, data_dir, materialize_documents=True)
-    task = c.assignments.select("assignment_id", "year", F.trim(F.col("title")).alias("task"))
+    task = c.assignments.select("assignment_id", "year", F.regexp_replace("title", r"^\s+|\s+$", "").alias("task"))
     s = c.submissions.select(F.col("submission_id").alias("doc_id"), "assignment_id").join(task, "assignment_id")
     a = s.select(F.col("doc_id").alias("doc_a"), F.col("year").alias("year_a"), F.col("task").alias("task_a"))
     b = s.select(F.col("doc_id").alias("doc_b"), F.col("year").alias("year_b"), F.col("task").alias("task_b"))

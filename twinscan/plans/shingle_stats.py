@@ -25,8 +25,8 @@ def shingle_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _code_point_key(col: F.Column) -> F.Column:
-    # UTF-32BE bytes sort like code points
-    return F.encode(col, "UTF-32BE")
+    # Spark compares strings by their UTF-8 bytes, which orders them by code points
+    return col
 
 
 def frequent_shingles(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:

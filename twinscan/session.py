@@ -54,3 +54,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def python_parallelism(spark: SparkSession) -> int:
+    """Partitions for Python-heavy steps: the configured shuffle partitions,
+    and at least two per core."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over ``python_parallelism`` partitions.
+
+    Adaptive execution merges small shuffle outputs into few partitions,
+    which would leave per-row Python work (hashing every token) to one or two
+    tasks; an explicit partition count is kept as given."""
+    return df.repartition(python_parallelism(df.sparkSession))
