@@ -46,11 +46,15 @@ def test_textbook_shingles_keep_last_window(spark):
 
 
 def test_words_and_ngrams(spark):
-    df = spark.createDataFrame([("a b\tc d\ne f",), ("one two",), ("",)], "text string")
+    df = spark.createDataFrame([("a b\tc d\ne f",), ("one two",), ("",),
+                                ("  x\u00a0y   z\r\n\x0bw  v u ",)], "text string")
     rows = df.select(words(F.col("text")).alias("w"), word_ngrams(F.col("text"), 3).alias("g")).collect()
     assert rows[0].w == ["a", "b", "c d", "e", "f"]
     assert rows[0].g == ["a b c d", "b c d e", "c d e f"]
     assert rows[1].g == [] and rows[2].w == [] and rows[2].g == []
+    # U+00A0 is part of a word; runs of white space join as one space
+    assert rows[3].w == ["x\u00a0y", "z", "w", "v", "u"]
+    assert rows[3].g == ["x\u00a0y z w", "z w v", "w v u"]
 
 
 def test_batched_md5_matches_hashlib():
@@ -61,5 +65,5 @@ def test_batched_md5_matches_hashlib():
     salts, _ = ScanParams().salt_grid()
     rnd = random.Random(5)
     toks = ["".join(rnd.choice("ab é😀\n\tΩ\x00") for _ in range(rnd.choice([0, 1, 3, 9, 30])))
-            for _ in range(200)] + ["x" * 60, "y" * 51]
+            for _ in range(200)] + ["x" * 60, "y" * 51, "z" * 119, "w" * 200]
     assert (hash_rows(toks, salts) == hash_rows_hashlib(toks, salts)).all()

@@ -2,14 +2,13 @@
 
 MinHash signing hashes every distinct token with every salt, so the cost is
 tokens x salts digests of short messages. This computes the first 8 digest
-bytes of each message ``token + decimal(salt)`` whose length fits one MD5
-block (at most 55 bytes), lane-parallel over uint32 arrays; longer messages
-go through hashlib. The algorithm is the MD5 of RFC 1321.
+bytes of each message ``token + decimal(salt)``,
+lane-parallel over uint32 arrays, grouping messages of equal length so
+they share a block layout. The algorithm is the MD5 of RFC 1321.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
@@ -18,7 +17,6 @@ import numpy as np
 _SHIFTS = [7, 12, 17, 22] * 4 + [5, 9, 14, 20] * 4 + [4, 11, 16, 23] * 4 + [6, 10, 15, 21] * 4
 _K = [int(abs(math.sin(i + 1)) * 2 ** 32) & 0xFFFFFFFF for i in range(64)]
 _INIT = (0x67452301, 0xEFCDAB89, 0x98BADCFE, 0x10325476)
-_MAX_ONE_BLOCK = 55
 
 
 def _word_index(i: int) -> int:
@@ -34,17 +32,14 @@ def _word_index(i: int) -> int:
 _G = [_word_index(i) for i in range(64)]
 
 
-def _first8(words: np.ndarray) -> np.ndarray:
-    """First 8 digest bytes, little-endian signed, of padded one-block
-    messages given as an (n, 16) uint32 array."""
+def _compress(state: list[np.ndarray], words: np.ndarray) -> None:
+    """One MD5 compression of 64-byte blocks, given as an (n, 16) uint32
+    array, into ``state`` [a, b, c, d] in place."""
     n = words.shape[0]
     cols = [np.ascontiguousarray(words[:, j]) for j in range(16)]
     # short messages leave most words zero; adding them can be skipped
     live = [bool(col.any()) for col in cols]
-    a = np.full(n, _INIT[0], dtype=np.uint32)
-    b = np.full(n, _INIT[1], dtype=np.uint32)
-    c = np.full(n, _INIT[2], dtype=np.uint32)
-    d = np.full(n, _INIT[3], dtype=np.uint32)
+    a, b, c, d = (x.copy() for x in state)
     f = np.empty(n, dtype=np.uint32)
     t = np.empty(n, dtype=np.uint32)
     for i in range(64):
@@ -76,8 +71,19 @@ def _first8(words: np.ndarray) -> np.ndarray:
         np.add(f, b, out=f)
         # rotate the state; the old a buffer is free for the next round
         a, b, c, d, f = d, f, b, c, a
-    lo = (a + np.uint32(_INIT[0])).astype(np.uint64)
-    hi = (b + np.uint32(_INIT[1])).astype(np.uint64)
+    for x, y in zip(state, (a, b, c, d)):
+        np.add(x, y, out=x)
+
+
+def _first8(blocks: np.ndarray) -> np.ndarray:
+    """First 8 digest bytes, little-endian signed, of padded messages given
+    as an (n, n_blocks, 16) uint32 array."""
+    n = blocks.shape[0]
+    state = [np.full(n, v, dtype=np.uint32) for v in _INIT]
+    for blk in range(blocks.shape[1]):
+        _compress(state, blocks[:, blk, :])
+    lo = state[0].astype(np.uint64)
+    hi = state[1].astype(np.uint64)
     return (lo | (hi << np.uint64(32))).view(np.int64)
 
 
@@ -98,27 +104,20 @@ def salted_hashes(tokens: list[str], salts: list[int]) -> np.ndarray:
     for length, rows in by_len.items():
         for digits, cols in by_digits.items():
             total = length + digits
-            if total > _MAX_ONE_BLOCK:
-                md5 = hashlib.md5
-                for i in rows:
-                    for j in cols:
-                        out[i, j] = int.from_bytes(md5(encoded[i] + salt_bytes[j]).digest()[:8], "little",
-                                                   signed=True)
-                continue
+            n_blocks = (total + 8) // 64 + 1
+            width = 64 * n_blocks
             tok = np.frombuffer(b"".join(encoded[i] for i in rows), dtype=np.uint8).reshape(len(rows), length)
             sal = np.frombuffer(b"".join(salt_bytes[j] for j in cols), dtype=np.uint8).reshape(len(cols), digits)
-            # lanes of at most ~256k messages keep the working set in cache
-            step = max(1, (1 << 15) // len(cols))
+            # lanes of at most ~16k messages keep the working set in cache
+            step = max(1, (1 << 14) // len(cols))
             for start in range(0, len(rows), step):
                 tk = tok[start:start + step]
-                block = np.zeros((tk.shape[0], len(cols), 64), dtype=np.uint8)
+                block = np.zeros((tk.shape[0], len(cols), width), dtype=np.uint8)
                 block[:, :, :length] = tk[:, None, :]
                 block[:, :, length:total] = sal[None, :, :]
                 block[:, :, total] = 0x80
-                bits = total * 8
-                block[:, :, 56] = bits & 0xFF
-                block[:, :, 57] = bits >> 8
-                words = block.reshape(-1, 64).view("<u4")
+                block[:, :, width - 8:] = np.frombuffer((total * 8).to_bytes(8, "little"), dtype=np.uint8)
+                words = block.reshape(-1, n_blocks, 64).view("<u4")
                 vals = _first8(words).reshape(tk.shape[0], len(cols))
                 out[np.ix_(np.asarray(rows[start:start + step]), np.asarray(cols))] = vals
     return out

@@ -33,11 +33,11 @@ def words(text: Column) -> Column:
 
 
 def word_ngrams(text: Column, n: int) -> Column:
-    """Array of all windows of ``n`` consecutive words joined by one space."""
-    w = words(text)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.size(w) - n + 1),
-        lambda i: F.array_join(F.slice(w, i, n), " "),
-    )
-    # sequence(1, 0) counts down, so texts of fewer than n words need a guard
-    return F.when(F.size(w) >= n, grams).otherwise(F.array().cast("array<string>"))
+    """Array of all windows of ``n`` consecutive words, each joined by one space.
+
+    One regex pass: at every word start a lookahead captures that word and
+    the next ``n - 1``; white-space runs inside a window become one space."""
+    # in Java regexes \s is exactly the ASCII white space above
+    pattern = r"(?<!\S)(?=(\S+(?:\s+\S+){%d}))\S+" % (n - 1)
+    raw = F.regexp_extract_all(text, F.lit(pattern), 1)
+    return F.transform(raw, lambda g: F.regexp_replace(g, r"\s+", " "))

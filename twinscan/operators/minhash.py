@@ -151,7 +151,13 @@ def _token_signer(params: ScanParams, key_type: pa.DataType = pa.int64()):
                     continue
                 groups.setdefault(key, set()).add(token)
             ids = list(groups)
-            minima = [_min_over(cache, list(groups[i])) for i in ids]
+            vocab = list(set().union(*groups.values())) if groups else []
+            if len(vocab) <= cache.capacity:
+                # hash the batch's new tokens in one vectorised call
+                where = dict(zip(vocab, cache.rows_for(vocab).tolist()))
+                minima = [cache.matrix[[where[t] for t in groups[i]]].min(axis=0) for i in ids]
+            else:
+                minima = [_min_over(cache, list(groups[i])) for i in ids]
             yield _band_batch(ids, minima, grid_arr, params.bands, params.rows, key_type)
 
     return sign

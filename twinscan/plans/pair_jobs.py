@@ -282,3 +282,54 @@ def cross_year_matches(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.greatest("year_a", "year_b").cast("int").alias("year_new"),
                     F.least("year_a", "year_b").cast("int").alias("year_old"),
                     "jaccard")
+
+
+SKETCH_SIZE = 4096
+
+
+def bottom_k_sketches(sets: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
+    """(doc_id, sketch): the ``k`` smallest 64-bit hashes of each document's
+    distinct shingles, ascending. Built from the sorted shingle arrays."""
+    hashed = F.array_sort(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))))
+    return sets.select("doc_id", F.slice(hashed, 1, k).alias("sketch"))
+
+
+def sketch_jaccard(sa: F.Column, sb: F.Column, k: int = SKETCH_SIZE) -> F.Column:
+    """Bottom-k estimate of Jaccard similarity from two sketches: the share of
+    the k smallest hashes of the union that lie in both sketches (exact when
+    the union has at most k hashes)."""
+    union = F.slice(F.array_sort(F.array_union(sa, sb)), 1, k)
+    both = F.array_intersect(F.array_intersect(union, sa), sb)
+    return F.size(both) / F.size(union)
+
+
+def minhash_jaccard_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard estimate of every candidate pair from bottom-4096 MinHash
+    sketches, without comparing shingle sets."""
+    c = Corpus(spark, data_dir, materialize_documents=True)
+    sk = bottom_k_sketches(c.sets)
+    a = sk.select(F.col("doc_id").alias("doc_a"), F.col("sketch").alias("sa"))
+    b = sk.select(F.col("doc_id").alias("doc_b"), F.col("sketch").alias("sb"))
+    return (c.pairs.select("doc_a", "doc_b").join(a, "doc_a").join(b, "doc_b")
+            .select("doc_a", "doc_b", sketch_jaccard(F.col("sa"), F.col("sb")).alias("estimate")))
+
+
+def starter_code_filtered_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate groups within each assignment after removing the shingles of
+    the assignment's starter code from every document's set."""
+    from twinscan.functions.text import char_shingles
+    from twinscan.operators.minhash import sign_tokens
+    c = Corpus(spark, data_dir)
+    k = c.params.k
+    asg = c.submissions.select(F.col("submission_id").alias("doc_id"), "assignment_id")
+    doc_sh = (c.documents.join(asg, "doc_id")
+              .select("doc_id", "assignment_id", F.explode(char_shingles(F.col("text"), k)).alias("s"))
+              .distinct())
+    starter = (c.assignments.where(F.col("starter_code").isNotNull())
+               .select("assignment_id", F.explode(F.array_distinct(char_shingles(F.col("starter_code"), k))).alias("s")))
+    kept = doc_sh.join(starter, ["assignment_id", "s"], "left_anti")
+    sigs = sign_tokens(kept, c.params, id_col="doc_id", token_col="s")
+    keyed = sigs.join(asg, "doc_id")
+    return (keyed.groupBy("assignment_id", "band_id", "signature")
+            .agg(F.array_sort(F.collect_set("doc_id")).alias("doc_ids"))
+            .where(F.size("doc_ids") >= 2))
