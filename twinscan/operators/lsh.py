@@ -45,14 +45,10 @@ def candidate_report(groups: DataFrame, ids_name: str = "doc_ids") -> DataFrame:
 def group_signatures(signatures: DataFrame, id_col: str = "doc_id", ids_name: str = "doc_ids") -> DataFrame:
     """Buckets with two or more distinct ids: (band_id, signature, ids).
 
-    Singletons are dropped before member lists are built: a first aggregate
-    counts each bucket (combined map-side), and only members of larger
-    buckets are collected.
-    """
+    One aggregate over (band_id, signature), combined map-side; buckets of
+    one are dropped after it."""
     keys = signatures.select("band_id", "signature", F.col("doc_id").alias(id_col))
-    sizes = keys.groupBy("band_id", "signature").agg(F.count("*").alias("_n")).where(F.col("_n") >= 2)
-    members = keys.join(sizes, ["band_id", "signature"], "left_semi")
-    return (members.groupBy("band_id", "signature")
+    return (keys.groupBy("band_id", "signature")
             .agg(F.array_sort(F.collect_set(id_col)).alias(ids_name))
             .where(F.size(ids_name) >= 2))
 

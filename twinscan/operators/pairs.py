@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinscan.functions.text import char_shingles
+from twinscan.session import materialize
 
 BLOCK_SIZE = 512
 
@@ -29,7 +30,8 @@ def bucket_pairs(keys: DataFrame, id_col: str = "doc_id", block_size: int = BLOC
     of the id, and every pair of blocks is joined as its own key, so the
     pairs of a very large group are spread over many tasks."""
     keys_ = list(key_cols)
-    k = keys.select(*keys_, F.col(id_col).alias("id"))
+    # the keys are read twice (sizes, members); a written copy is not recomputed
+    k = materialize(keys.select(*keys_, F.col(id_col).alias("id")), "pair_keys")
     sizes = (k.groupBy(*keys_).agg(F.count("*").alias("n"))
              .where(F.col("n") >= 2)
              .withColumn("nb", F.ceil(F.col("n") / F.lit(block_size)).cast("int")))

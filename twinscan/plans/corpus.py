@@ -4,9 +4,10 @@ uploads -> current files -> classified files -> documents -> signatures ->
 buckets -> candidate pairs -> verified pairs -> suspect sets.
 
 Each stage is built once per ``Corpus`` and reused by later stages. With
-``materialize=True`` the decoded documents are written once to the shared
-checkpoint folder, so jobs that read them several times do not decode the
-feed again.
+``materialize_documents=True`` the decoded documents, signatures, shingle
+sets and candidate pairs are written once to the shared checkpoint folder, so
+jobs that read them several times neither decode the feed nor sign the
+documents again.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ class Corpus:
 
     @cached_property
     def signatures(self) -> DataFrame:
-        return sign_texts(self.documents, self.params)
+        sigs = sign_texts(self.documents, self.params)
+        return materialize(sigs, "signatures") if self.materialize_documents else sigs
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -83,11 +85,13 @@ class Corpus:
 
     @cached_property
     def sets(self) -> DataFrame:
-        return shingle_sets(self.documents, self.params.k, self.params.shingle_mode == "textbook")
+        sets = shingle_sets(self.documents, self.params.k, self.params.shingle_mode == "textbook")
+        return materialize(sets, "shingle_sets") if self.materialize_documents else sets
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return candidate_pairs(self.signatures)
+        pairs = candidate_pairs(self.signatures)
+        return materialize(pairs, "candidate_pairs") if self.materialize_documents else pairs
 
     @cached_property
     def pair_similarity(self) -> DataFrame:

@@ -29,7 +29,10 @@ def version_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = name_checks(F.col("path"), F.col("content"))
     staged = puts.select("path", "upload_id", "modified_at", "received_at", "content",
                          checks["reason"].alias("_r"), checks["gzipped"].alias("_gz"))
-    kept = staged.where(F.col("_r").isNull()).withColumn("_d", decode_file(F.col("content"), F.col("_gz")))
+    # names that read_documents skips or rejects are left out; empty files
+    # stay as versions without shingles
+    kept = (staged.where(F.col("_r").isNull() | (F.col("_r") == "empty"))
+            .withColumn("_d", decode_file(F.coalesce(F.col("content"), F.lit(b"")), F.col("_gz"))))
     kept = kept.where(~F.col("_d.bad_gzip"))
     sh = F.array_distinct(char_shingles(F.col("_d.text"), c.params.k))
     versions = kept.select("path", "upload_id", "modified_at", "received_at", sh.alias("s"))

@@ -155,7 +155,7 @@ def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs per assignment by Jaccard tenth."""
     c = Corpus(spark, data_dir, materialize_documents=True)
     p = _pairs_in_assignment(c.pair_similarity, c)
-    tenth = F.floor(F.col("n_shared") * 10 / F.col("n_union"))
+    tenth = F.expr("(n_shared * 10) div n_union")
     return (p.select("assignment_id", (tenth / F.lit(10.0)).alias("bin"))
             .groupBy("assignment_id", "bin").agg(F.count("*").alias("n_pairs")))
 

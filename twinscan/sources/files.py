@@ -51,13 +51,17 @@ def decode_bytes(content: bytes | None, gzipped: bool) -> tuple:
     return text, n_replaced, False, n_replaced > 0, data.startswith(b"\xef\xbb\xbf"), b"\r\n" in data
 
 
-@F.pandas_udf(_DECODED)
-def decode_file(content: pd.Series, gzipped: pd.Series) -> pd.DataFrame:
-    """Arrow-batched decoding of file bytes (gzip, then UTF-8 with replacement)."""
+def _decode_batch(content: pd.Series, gzipped: pd.Series) -> pd.DataFrame:
     rows = [decode_bytes(c, bool(g)) for c, g in zip(content, gzipped)]
     return pd.DataFrame(rows, columns=[f.name for f in _DECODED.fields])
 
 
+# Arrow-batched decoding of file bytes (gzip, then UTF-8 with replacement).
+# Marked non-deterministic so the optimizer neither copies it into filters
+# nor evaluates it twice: the bytes are decoded exactly once.
+decode_file = F.pandas_udf(_decode_batch, _DECODED).asNondeterministic()
+
+
 def file_name(path: F.Column) -> F.Column:
     """The path after its last '/'."""
     return F.substring_index(path, "/", -1)
