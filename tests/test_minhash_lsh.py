@@ -133,3 +133,39 @@ def test_bucket_pairs_blocks_match_brute_force(spark):
 def test_candidate_pairs_count_bands(spark, small):
     pairs = {(r.doc_a, r.doc_b): r.n_bands for r in candidate_pairs(sign_texts(small)).collect()}
     assert pairs[(8, 9)] == 100 and pairs[(1, 2)] == 100 and pairs[(4, 11)] == 2
+
+
+def test_hash_cache_keeps_values_exact_under_eviction():
+    from twinscan.functions.hashing import hash_rows_hashlib
+    from twinscan.operators.minhash import _HashCache
+    salts = [1, 2, 3, 5, 8]
+    cache = _HashCache(salts, capacity=50)
+    rnd = random.Random(0)
+    for _ in range(300):
+        toks = list({"".join(rnd.choice("abcdefg") for _ in range(3)) for _ in range(rnd.randint(1, 40))})
+        rows = cache.rows_for(toks)
+        assert (cache.matrix[rows] == hash_rows_hashlib(toks, salts)).all()
+    assert len(cache.index) <= 50
+
+
+def test_vocabulary_plan_equals_cache_plan(spark):
+    from twinscan.operators.minhash import sign_by_vocabulary
+    rnd = random.Random(11)
+    rows = [(i % 7, "".join(rnd.choice("abcd efg\n") for _ in range(rnd.randint(0, 80)))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for k in (3, 5, 6):
+        p = ScanParams(k=k, bands=7, rows=3)
+        cache = {(r.doc_id, r.band_id): list(r.signature)
+                 for r in merge_signatures(unmerged_text_signatures(docs, p), 3).collect()}
+        via = {(r.doc_id, r.band_id): list(r.signature) for r in sign_texts(docs, p).collect()}
+        assert via == cache
+        exploded = docs.select("doc_id", F.explode(F.split("text", "")).alias("s"))
+        for groups in (1, 3):
+            a = {(r.doc_id, r.band_id): list(r.signature)
+                 for r in sign_by_vocabulary(exploded, p, doc_groups=groups).collect()}
+            b = {(r.doc_id, r.band_id): list(r.signature)
+                 for r in sign_tokens(exploded, p, id_col="doc_id", token_col="s", plan="cache").collect()}
+            assert a == b
+    strs = spark.createDataFrame([("u1", "x"), ("u1", "y"), ("u2", "y")], "id string, token string")
+    got = {(r.doc_id, r.band_id) for r in sign_tokens(strs, ScanParams(bands=2, rows=2), string_ids=True).collect()}
+    assert got == {("u1", 1), ("u1", 2), ("u2", 1), ("u2", 2)}

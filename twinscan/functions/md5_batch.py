@@ -36,7 +36,7 @@ def _compress(state: list[np.ndarray], words: np.ndarray) -> None:
     """One MD5 compression of 64-byte blocks, given as an (n, 16) uint32
     array, into ``state`` [a, b, c, d] in place."""
     n = words.shape[0]
-    cols = [np.ascontiguousarray(words[:, j]) for j in range(16)]
+    cols = np.ascontiguousarray(words.T)   # one row per message word
     # short messages leave most words zero; adding them can be skipped
     live = [bool(col.any()) for col in cols]
     a, b, c, d = (x.copy() for x in state)

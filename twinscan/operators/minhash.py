@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinscan.functions.hashing import hash_rows
+from twinscan.functions.text import char_shingles
 from twinscan.params import DEFAULT, ScanParams
-from twinscan.session import spread
+from twinscan.session import python_parallelism, spread
 
 SIGNATURE_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -41,36 +42,53 @@ _MAX = np.iinfo(np.int64).max
 
 
 class _HashCache:
-    """Bounded token -> row-of-hashes cache for one salt layout."""
+    """Bounded token -> row-of-hashes cache for one salt layout.
+
+    When full, the tokens looked up again since the last eviction are kept
+    (at most half the capacity) and the rest are dropped, so tokens shared by
+    many texts stay hashed while one-off tokens pass through."""
 
     def __init__(self, salts: list[int], capacity: int = CACHE_ROWS):
         self.salts = salts
         self.capacity = capacity
         self.index: dict[str, int] = {}
         self.matrix = np.empty((min(capacity, 1024), len(salts)), dtype=np.int64)
+        self.hit = np.zeros(len(self.matrix), dtype=bool)
 
-    def rows_for(self, tokens: list[str]) -> np.ndarray:
-        """Row numbers of ``tokens`` in ``self.matrix``, hashing missing ones.
+    def _evict(self) -> None:
+        keep = [(t, r) for t, r in self.index.items() if self.hit[r]][: self.capacity // 2]
+        rows = np.fromiter((r for _, r in keep), dtype=np.int64, count=len(keep))
+        self.matrix[: len(keep)] = self.matrix[rows]
+        self.index = {t: i for i, (t, _) in enumerate(keep)}
+        self.hit[:] = False
 
-        The caller must use the rows before the next call: a full cache is
-        emptied and refilled."""
+    def rows_for(self, tokens: list[str]) -> np.ndarray:
+        """Row numbers of ``tokens`` (distinct) in ``self.matrix``, hashing
+        missing ones. The rows are valid until the next call."""
         missing = [t for t in tokens if t not in self.index]
         if len(self.index) + len(missing) > self.capacity:
-            self.index = {}
-            missing = tokens
+            self._evict()
+            missing = [t for t in tokens if t not in self.index]
+            if len(self.index) + len(missing) > self.capacity:
+                self.index = {}
+                missing = list(tokens)
+        start = len(self.index)
         if missing:
-            start = len(self.index)
             need = start + len(missing)
             if need > len(self.matrix):
-                grown = np.empty((max(need, min(2 * len(self.matrix), self.capacity)), len(self.salts)),
-                                 dtype=np.int64)
+                size = max(need, min(2 * len(self.matrix), self.capacity))
+                grown = np.empty((size, len(self.salts)), dtype=np.int64)
                 grown[:start] = self.matrix[:start]
                 self.matrix = grown
+                self.hit = np.concatenate([self.hit, np.zeros(size - len(self.hit), dtype=bool)])
             self.matrix[start:need] = hash_rows(missing, self.salts)
             for i, t in enumerate(missing):
                 self.index[t] = start + i
         idx = self.index
-        return np.fromiter((idx[t] for t in tokens), dtype=np.int64, count=len(tokens))
+        rows = np.fromiter((idx[t] for t in tokens), dtype=np.int64, count=len(tokens))
+        # only tokens found already cached count as hits
+        self.hit[rows[rows < start]] = True
+        return rows
 
 
 _CACHES: dict[tuple, _HashCache] = {}
@@ -163,6 +181,87 @@ def _token_signer(params: ScanParams, key_type: pa.DataType = pa.int64()):
     return sign
 
 
+# documents whose running minima one vocabulary task holds before it emits them
+MAX_OPEN_DOCS = 20_000
+# documents per group in the vocabulary plan (see ``sign_by_vocabulary``)
+DOCS_PER_GROUP = 200_000
+
+
+def _grid_signer(params: ScanParams, key_type: pa.DataType = pa.int64()):
+    """Arrow task for rows (id, token) sorted by token: each batch's distinct
+    tokens are hashed once, rows are reduced per id with a NumPy segmented
+    minimum, and running minima are kept per id until the task ends or too
+    many ids are open."""
+    salts, grid = params.salt_grid()
+    grid_arr = np.asarray(grid, dtype=np.int64)
+
+    def flush(acc: dict) -> pa.RecordBatch:
+        ids = list(acc)
+        return _band_batch(ids, [acc[i] for i in ids], grid_arr, params.bands, params.rows, key_type)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict = {}
+        for batch in batches:
+            ids = batch.column(0).to_pylist()
+            toks = batch.column(1).to_pylist()
+            keep = [j for j, (i, t) in enumerate(zip(ids, toks)) if i is not None and t is not None]
+            if not keep:
+                continue
+            ids = [ids[j] for j in keep]
+            toks = [toks[j] for j in keep]
+            uniq = list(dict.fromkeys(toks))
+            hashes = hash_rows(uniq, salts)
+            pos = {t: n for n, t in enumerate(uniq)}
+            tix = np.fromiter((pos[t] for t in toks), dtype=np.int64, count=len(toks))
+            id_arr = np.asarray(ids, dtype=object if key_type == pa.string() else np.int64)
+            order = np.argsort(id_arr, kind="stable")
+            sorted_ids = id_arr[order]
+            starts = np.flatnonzero(np.r_[True, sorted_ids[1:] != sorted_ids[:-1]])
+            mins = np.minimum.reduceat(hashes[tix[order]], starts, axis=0)
+            for d, m in zip(sorted_ids[starts].tolist(), mins):
+                cur = acc.get(d)
+                acc[d] = m if cur is None else np.minimum(cur, m)
+            if len(acc) >= MAX_OPEN_DOCS:
+                yield flush(acc)
+                acc = {}
+        if acc:
+            yield flush(acc)
+
+    return sign
+
+
+def sign_by_vocabulary(rows: DataFrame, params: ScanParams = DEFAULT, string_ids: bool = False,
+                       doc_groups: int | None = None) -> DataFrame:
+    """Signatures of (doc_id, token) rows for large vocabularies.
+
+    Rows are shuffled to a grid of (document group, token slice) cells and
+    sorted by token within each task, so a token is hashed once per document
+    group (once overall with one group) instead of once per text holding it.
+    Each task emits one partial signature per document it holds; these are
+    merged per document. The number of document groups grows with the number
+    of documents (``DOCS_PER_GROUP`` each), which bounds the partial
+    signatures at (documents x token slices).
+    """
+    spark = rows.sparkSession
+    tasks = python_parallelism(spark)
+    if doc_groups is None:
+        n_docs = rows.agg(F.approx_count_distinct("doc_id").alias("n")).first()["n"] or 0
+        doc_groups = max(1, -(-n_docs // DOCS_PER_GROUP))
+    slices = max(1, tasks // doc_groups)
+    cell = (F.pmod(F.xxhash64("doc_id"), F.lit(doc_groups)) * slices
+            + F.pmod(F.xxhash64("s"), F.lit(slices)))
+    ordered = (rows.select("doc_id", "s").withColumn("_cell", cell)
+               .repartition(doc_groups * slices, "_cell")
+               .sortWithinPartitions("s")
+               .select("doc_id", "s"))
+    key_type = pa.string() if string_ids else pa.int64()
+    partial = ordered.mapInArrow(_grid_signer(params, key_type), _schema(string_ids))
+    return merge_signatures(partial, params.rows)
+
+
+VOCABULARY_PLAN_MIN_K = 5
+
+
 def merge_signatures(signatures: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     """Element-wise signed minimum of the signatures sharing (key, band_id).
 
@@ -184,6 +283,13 @@ def sign_texts(docs: DataFrame, params: ScanParams = DEFAULT, id_col: str = "doc
     null ids or texts and texts without a shingle give no rows. Output
     (doc_id, band_id, signature), one row per document and band.
     """
+    if params.k >= VOCABULARY_PLAN_MIN_K:
+        # long shingles make large vocabularies: hash each one once
+        include_last = params.shingle_mode == "textbook"
+        rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                           F.explode(F.array_distinct(char_shingles(F.col(text_col), params.k, include_last)))
+                           .alias("s"))
+        return sign_by_vocabulary(rows, params)
     partial = unmerged_text_signatures(docs, params, id_col, text_col)
     return merge_signatures(partial, params.rows)
 
@@ -204,19 +310,23 @@ def unmerged_text_signatures(docs: DataFrame, params: ScanParams = DEFAULT, id_c
 
 
 def sign_tokens(tokens: DataFrame, params: ScanParams = DEFAULT, id_col: str = "id",
-                token_col: str = "token", string_ids: bool = False) -> DataFrame:
+                token_col: str = "token", string_ids: bool = False, plan: str = "vocabulary") -> DataFrame:
     """Signatures of the token sets of ids, from a table of (id, token) rows.
 
-    Each Arrow batch is reduced to partial signatures per id, and the partial
-    signatures are merged per id, so an id with very many tokens is spread
-    over many tasks. Output (doc_id, band_id, signature); ids are bigint, or
+    plan 'vocabulary' (default) hashes each distinct token once per document
+    group (``sign_by_vocabulary``); plan 'cache' reduces each Arrow batch to
+    partial signatures per id with the per-worker hash cache. Either way an id
+    with very many tokens is spread over many tasks and its partial signatures
+    are merged. Output (doc_id, band_id, signature); ids are bigint, or
     strings with ``string_ids``.
     """
     id_type = "string" if string_ids else "long"
-    src = spread(tokens.select(F.col(id_col).cast(id_type).alias("id"),
-                               F.col(token_col).cast("string").alias("token")))
+    src = tokens.select(F.col(id_col).cast(id_type).alias("doc_id"),
+                        F.col(token_col).cast("string").alias("s"))
+    if plan == "vocabulary":
+        return sign_by_vocabulary(src, params, string_ids)
     key_type = pa.string() if string_ids else pa.int64()
-    partial = src.mapInArrow(_token_signer(params, key_type), _schema(string_ids))
+    partial = spread(src).mapInArrow(_token_signer(params, key_type), _schema(string_ids))
     return merge_signatures(partial, params.rows)
 
 
