@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twinscan.functions.hashing import salted_hash
@@ -160,12 +160,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(corpus: Corpus, documents: DataFrame, signatures: DataFrame,
-                 buckets: DataFrame) -> DataFrame:
-    """(stage, n_rows, n_docs) for every stage of the scan."""
+                 buckets: DataFrame, observed: dict[str, int] | None = None) -> DataFrame:
+    """(stage, n_rows, n_docs) for every stage of the scan.
+
+    ``observed`` holds row counts already collected while the stages were
+    written; other counts are aggregated from the written tables."""
+    spark = corpus.spark
+    observed = observed or {}
     p = corpus.params
     n_sh = F.greatest(F.length("text") - F.lit(p.k - (1 if p.shingle_mode == "textbook" else 0)), F.lit(0))
-    files = corpus.files.agg(F.count("*").alias("n_rows")).select(
-        F.lit("files").alias("stage"), "n_rows", F.lit(None).cast("long").alias("n_docs"))
+    n_files = observed.get("files")
+    files = (spark.createDataFrame([("files", n_files, None)], "stage string, n_rows bigint, n_docs bigint")
+             if n_files is not None else
+             corpus.files.agg(F.count("*").alias("n_rows")).select(
+                 F.lit("files").alias("stage"), "n_rows", F.lit(None).cast("long").alias("n_docs")))
     docs = documents.agg(F.lit("documents").alias("stage"), F.count("*").alias("n_rows"),
                          F.count_distinct("doc_id").alias("n_docs"))
     sh = documents.select("doc_id", n_sh.alias("n")).agg(
@@ -190,13 +198,17 @@ def run_scan(corpus: Corpus, out_dir: str) -> DataFrame:
     """The whole scan with its outputs written under ``out_dir``:
     ``quarantine`` (rejected files with reasons), ``buckets`` (candidate
     groups with report lines), ``report`` (text lines), ``stage_metrics``.
-    Returns the bucket table."""
+    Returns the bucket table. The number of current files is observed while
+    the classified files are written, without a separate pass."""
     spark = corpus.spark
-    corpus.classified.where(F.col("reason").isNotNull()).select("path", "reason") \
+    seen = Observation("files")
+    classified = corpus.classified.observe(seen, F.count(F.lit(1)).alias("n"))
+    classified_path = os.path.join(out_dir, "_classified")
+    classified.drop("content").write.parquet(classified_path)
+    classified = spark.read.parquet(classified_path)
+    classified.where(F.col("reason").isNotNull()).select("path", "reason") \
         .write.parquet(os.path.join(out_dir, "quarantine"))
-    docs_path = os.path.join(out_dir, "_documents")
-    corpus.documents.write.parquet(docs_path)
-    documents = spark.read.parquet(docs_path)
+    documents = classified.where(F.col("reason").isNull()).select("path", "doc_id", "text")
     sig_path = os.path.join(out_dir, "_signatures")
     sign_texts(documents, corpus.params).write.parquet(sig_path)
     signatures = spark.read.parquet(sig_path)
@@ -206,7 +218,8 @@ def run_scan(corpus: Corpus, out_dir: str) -> DataFrame:
     groups.write.parquet(os.path.join(out_dir, "buckets"))
     table = spark.read.parquet(os.path.join(out_dir, "buckets"))
     table.select("line").write.text(os.path.join(out_dir, "report"))
-    stage_counts(corpus, documents, signatures, buckets).write.parquet(os.path.join(out_dir, "stage_metrics"))
+    stage_counts(corpus, documents, signatures, buckets, {"files": seen.get["n"]}) \
+        .write.parquet(os.path.join(out_dir, "stage_metrics"))
     return table
 
 

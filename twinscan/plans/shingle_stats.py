@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinscan.functions.text import char_shingles
-from twinscan.operators.lsh import lsh_buckets
 from twinscan.plans.corpus import Corpus
 
 
