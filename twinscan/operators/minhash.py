@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from twinscan.functions.hashing import hash_rows
 from twinscan.functions.text import char_shingles
 from twinscan.params import DEFAULT, ScanParams
-from twinscan.session import python_parallelism, spread
+from twinscan.session import python_parallelism, ship_package, spread
 
 SIGNATURE_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -243,6 +243,7 @@ def sign_by_vocabulary(rows: DataFrame, params: ScanParams = DEFAULT, string_ids
     signatures at (documents x token slices).
     """
     spark = rows.sparkSession
+    ship_package(spark)
     tasks = python_parallelism(spark)
     if doc_groups is None:
         n_docs = rows.agg(F.approx_count_distinct("doc_id").alias("n")).first()["n"] or 0

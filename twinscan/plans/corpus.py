@@ -23,7 +23,7 @@ from twinscan.operators.minhash import sign_texts
 from twinscan.operators.pairs import (candidate_pairs, exact_pairs, shingle_sets,
                                       verify_pairs)
 from twinscan.params import DEFAULT, ScanParams
-from twinscan.session import materialize, read_table
+from twinscan.session import materialize, read_table, ship_package
 from twinscan.sources.feed import current_files
 from twinscan.sources.files import classify_files
 
@@ -38,6 +38,7 @@ class Corpus:
         self.params = params
         self.threshold = threshold
         self.materialize_documents = materialize_documents
+        ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -69,4 +69,46 @@ def spread(df: DataFrame) -> DataFrame:
     Adaptive execution merges small shuffle outputs into few partitions,
     which would leave per-row Python work (hashing every token) to one or two
     tasks; an explicit partition count is kept as given."""
+    ship_package(df.sparkSession)
     return df.repartition(python_parallelism(df.sparkSession))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``twinscan`` importable in the executors' Python workers.
+
+    Arrow tasks run functions of this package; unless it is installed on every
+    executor, a zip of it is added with ``addPyFile`` once per application.
+    The zip is written under the shared checkpoint folder."""
+    import io
+    import zipfile
+
+    import twinscan
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(twinscan.__file__))
+    if not os.path.isdir(pkg_dir):
+        _SHIPPED.add(app)
+        return
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        base = os.path.dirname(pkg_dir)
+        for root, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, base))
+    target = os.path.join(scratch_path(spark, "package"), "twinscan.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

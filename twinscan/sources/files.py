@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinscan.session import ship_package
+
 REASONS = ("skipped_name", "empty", "bad_id", "id_overflow", "bad_gzip")
 ID_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -86,6 +88,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     Columns: the input columns, doc_id, text, n_replaced, reason (null for a
     file that becomes a document). One pass over the bytes in Arrow batches.
     """
+    ship_package(files.sparkSession)
     checks = name_checks(F.col("path"), F.col("content"))
     staged = files.select("*", checks["doc_id"].alias("doc_id"),
                           checks["reason"].alias("_name_reason"),
@@ -131,6 +134,7 @@ def strict_document_ids(files: DataFrame) -> DataFrame:
     Skipped names and empty files are left out first. If any remaining name
     gives no valid id the job fails with an error naming such a file's path.
     """
+    ship_package(files.sparkSession)
     checks = name_checks(F.col("path"), F.col("content"))
     staged = files.select("path", "content", checks["doc_id"].alias("doc_id"),
                           checks["reason"].alias("_reason"), checks["gzipped"].alias("_gz"))
