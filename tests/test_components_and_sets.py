@@ -47,3 +47,12 @@ def test_suspect_sets_of_small_corpus(spark):
         assert got == want
     v = {(r.doc_a, r.doc_b): (r.n_shared, r.n_union) for r in verify_pairs(pairs, sets, 0.6).collect()}
     assert v[(4, 11)] == (2, 3) and v[(1, 2)] == (2, 2)
+
+
+def test_shingle_codes_are_exact(spark):
+    from twinscan.operators.pairs import shingle_codes
+    toks = ["abc", "ab\U0001F600", "\U0010FFFF\U0010FFFF\U0010FFFF", "\x00\x00\x01", "é a", "a😀b"]
+    df = spark.createDataFrame([(t,) for t in toks], "s string")
+    got = [r.c for r in df.select(shingle_codes(F.col("s"), 3).alias("c")).collect()]
+    want = [(ord(t[0]) << 42) + (ord(t[1]) << 21) + ord(t[2]) for t in toks]
+    assert got == want and len(set(got)) == len(toks)

@@ -51,8 +51,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = cut_lineage(_norm(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = (nxt.join(e, ["src", "dst"], "left_anti").limit(1).count()
-                   + e.join(nxt, ["src", "dst"], "left_anti").limit(1).count())
+        # the round changed nothing when every edge is on both sides
+        both = (nxt.withColumn("_new", F.lit(True))
+                .join(e.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer"))
+        changed = both.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component"))

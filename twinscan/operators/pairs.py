@@ -65,13 +65,30 @@ def candidate_pairs(signatures: DataFrame, block_size: int = BLOCK_SIZE) -> Data
             .select(F.col("a").alias("doc_a"), F.col("b").alias("doc_b"), "n_bands"))
 
 
+def shingle_codes(shingle: F.Column, k: int) -> F.Column:
+    """Exact 64-bit code of a shingle of at most 3 code points: the code
+    points (21 bits each) side by side. Distinct shingles get distinct codes,
+    and integer arrays are smaller and faster to intersect than strings."""
+    hexed = F.hex(F.encode(shingle, "UTF-32"))   # 8 hex digits per code point, big-endian
+    code = F.lit(0).cast("long")
+    for i in range(k):
+        cp = F.conv(F.substring(hexed, 8 * i + 1, 8), 16, 10).cast("long")
+        code = code + F.shiftleft(cp, 21 * (k - 1 - i))
+    return code
+
+
 def shingle_sets(docs: DataFrame, k: int, include_last: bool = False, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(doc_id, shingles, n): each document's distinct shingles, sorted, over
-    all rows sharing its id; documents without a shingle are left out."""
+    all rows sharing its id; documents without a shingle are left out.
+
+    For k <= 3 the elements are exact 64-bit codes of the shingles
+    (``shingle_codes``), otherwise the shingle strings."""
     ex = (docs.select(F.col(id_col).alias("doc_id"),
-                      F.explode(char_shingles(F.col(text_col), k, include_last)).alias("s"))
+                      F.explode(F.array_distinct(char_shingles(F.col(text_col), k, include_last))).alias("s"))
           .where(F.col("doc_id").isNotNull()))
+    if k <= 3:
+        ex = ex.select("doc_id", shingle_codes(F.col("s"), k).alias("s"))
     return token_sets(ex, "doc_id", "s")
 
 
