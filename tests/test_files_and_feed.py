@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from twinscan.sources.feed import current_files, late_arrivals, path_history
 from twinscan.sources.files import classify_files, decode_bytes, strict_document_ids
 
+# made-up hand-in files for the test; some are deliberately corrupted
+# (invalid UTF-8, bytes that are not gzip, bad names)
 FILES = [
     ("in/a/1.py", b"abc\r\ndef"),
     ("in/a/2.tar.txt", b"x"),
@@ -78,6 +80,7 @@ def ev(uid, action, path, mod_s, rec_s, content=b"x", asg=1):
             None if action == "delete" else len(content), None if action == "delete" else content)
 
 
+# a made-up feed for the test: redeliveries, late and clock-skewed events
 FEED = [
     ev(1, "put", "p/1.py", 0, 1, b"v1"),
     ev(2, "put", "p/1.py", 10, 11, b"v2"),

@@ -25,6 +25,7 @@ def test_column_hash_matches_python(spark):
     assert got == {(t, s): h for t, s, h in KNOWN}
 
 
+# made-up texts for the test
 CORPUS = [(1, "abcde", ["abc", "bcd"]), (3, "abcdX", ["abc", "bcd"]), (4, "abcdef", ["abc", "bcd", "cde"]),
           (6, "abc", []), (7, "", []), (8, "aaaaaa", ["aaa", "aaa", "aaa"]), (10, "ABCDE", ["ABC", "BCD"]),
           (12, "a😀bcde", ["a😀b", "😀bc", "bcd"]), (13, "a\r\nb\tc", ["a\r\n", "\r\nb", "\nb\t"]),
