@@ -257,9 +257,9 @@ def signature_compatibility_check(spark: SparkSession, data_dir: str) -> DataFra
 
 def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate groups over the shared ``documents`` table (doc_id, text)."""
+    # signing spreads the rows over tasks itself, even if the table is one
+    # large row group
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    # the table may arrive as one large row group; spread it before signing
-    docs = docs.repartition(spark.sparkContext.defaultParallelism * 2)
     return group_signatures(sign_texts(docs, DEFAULT))
 
 
