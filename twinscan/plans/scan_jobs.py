@@ -26,9 +26,18 @@ from twinscan.session import read_table, scratch_path
 from twinscan.sources.files import strict_document_ids
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path``, replacing what a previous run wrote
+    there, and return the written table. Re-running on the same input gives
+    the same table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def corpus_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current hand-in files, one row per existing path, from the upload feed."""
-    return Corpus(spark, data_dir).files
+    """Current hand-in files, one row per existing path, from the upload
+    feed, written as the current-files table."""
+    return write_table(Corpus(spark, data_dir).files, scratch_path(spark, "current_files"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +51,11 @@ def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current files that cannot become documents, with the first reason."""
+    """Current files that cannot become documents, with the first reason,
+    written as the quarantine table."""
     c = Corpus(spark, data_dir)
-    return c.classified.where(F.col("reason").isNotNull()).select("path", "reason")
+    bad = c.classified.where(F.col("reason").isNotNull()).select("path", "reason")
+    return write_table(bad, scratch_path(spark, "quarantine"))
 
 
 def decode_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
