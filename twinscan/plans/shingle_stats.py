@@ -10,9 +10,17 @@ from twinscan.plans.corpus import Corpus
 
 
 def _doc_shingles(c: Corpus) -> DataFrame:
+    """(doc_id, shingle) for every shingle occurrence."""
     return c.documents.select("doc_id", F.explode(char_shingles(F.col("text"), c.params.k)).alias("shingle"))
 
 
+def _file_distinct_shingles(c: Corpus) -> DataFrame:
+    """(doc_id, shingle) with repeats inside one file removed before the
+    rows leave the task; repeats across files of a document remain."""
+    return c.documents.select(
+        "doc_id", F.explode(F.array_distinct(char_shingles(F.col("text"), c.params.k))).alias("shingle"))
+
+
 def shingle_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct shingle: documents holding it and total occurrences.
 
@@ -34,7 +42,7 @@ def frequent_shingles(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
     Each partition keeps its own best ``top`` rows before a single small
     merge, so no task sorts the whole vocabulary."""
     c = Corpus(spark, data_dir)
-    df = (_doc_shingles(c).select("shingle", "doc_id").distinct()
+    df = (_file_distinct_shingles(c).select("shingle", "doc_id").distinct()
           .groupBy("shingle").agg(F.count("*").alias("n_docs")))
     ranked = df.orderBy(F.desc("n_docs"), _code_point_key(F.col("shingle"))).limit(top)
     w = Window.orderBy(F.desc("n_docs"), _code_point_key(F.col("shingle")))
@@ -49,7 +57,7 @@ def document_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_files"),
         F.sum(F.length("text")).cast("long").alias("n_chars"),
         F.sum(F.greatest(F.length("text") - F.lit(k), F.lit(0))).cast("long").alias("n_shingles"))
-    distinct = (_doc_shingles(c).distinct().groupBy("doc_id")
+    distinct = (_file_distinct_shingles(c).distinct().groupBy("doc_id")
                 .agg(F.count("*").alias("n_distinct_shingles")))
     return (sizes.join(distinct, "doc_id", "left")
             .select("doc_id", "n_files", "n_chars", "n_shingles",
@@ -85,7 +93,7 @@ def approx_distinct_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct shingles per assignment (rsd 1%)."""
     c = Corpus(spark, data_dir)
     asg = c.submissions.select(F.col("submission_id").alias("doc_id"), "assignment_id")
-    return (_doc_shingles(c).join(asg, "doc_id")
+    return (_file_distinct_shingles(c).join(asg, "doc_id")
             .groupBy("assignment_id")
             .agg(F.approx_count_distinct("shingle", 0.01).cast("double").alias("n_distinct")))
 
@@ -97,7 +105,7 @@ def approx_frequent_shingles(spark: SparkSession, data_dir: str, support: float
     which are combined map-side, so memory per task stays bounded by the
     partition's vocabulary; counts are exact, within any allowed error."""
     c = Corpus(spark, data_dir)
-    ds = _doc_shingles(c).distinct()
+    ds = _file_distinct_shingles(c).distinct()
     n = ds.agg(F.count_distinct("doc_id").alias("N"))
     df = ds.groupBy("shingle").agg(F.count("*").alias("n_docs"))
     return (df.join(n, how="inner").where(F.col("n_docs") >= F.col("N") * F.lit(support))
