@@ -4,8 +4,8 @@ Alternating large-star and small-star rounds (Kiveris, Lattanzi, Mirrokni,
 Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond",
 2014) turn every component into a star around its smallest node. Each round
 is a few joins and min-aggregates over the edges, never a collection of a
-component into one task; rounds are checkpointed to keep plans short, and the
-loop stops when a round changes nothing.
+component into one task. Each round's edges are written to keep plans short,
+and the loop stops when a round changes nothing, however many that takes.
 """
 
 from __future__ import annotations
@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinscan.session import cut_lineage
-
-MAX_ROUNDS = 64
+from twinscan.session import discard, materialize
 
 
 class NoConvergence(RuntimeError):
-    """The grouping did not reach a fixed point within the allowed rounds."""
+    """The grouping came back to edges it had before without settling."""
 
 
 def _norm(edges: DataFrame) -> DataFrame:
@@ -44,27 +42,32 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _norm(spokes.unionByName(hubs))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _checksum(e: DataFrame) -> tuple:
+    """Equal for equal edge tables, whatever their order."""
+    return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")),
+                       F.bit_xor(F.xxhash64("dst", F.lit(1), "src"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): one row per node touching an edge, labelled by the
-    smallest node of its component. Raises NoConvergence after ``max_rounds``."""
-    e = cut_lineage(_norm(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        # the round changed nothing when every edge is on both sides
-        both = (nxt.withColumn("_new", F.lit(True))
-                .join(e.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer"))
-        changed = both.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
-            roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
-            leaves = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-            return leaves.unionByName(roots).distinct()
-    raise NoConvergence(f"connected components did not converge in {max_rounds} rounds")
-
-
-def components_as_sets(edges: DataFrame, src: str = "src", dst: str = "dst",
-                       max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    smallest node of its component. Raises NoConvergence if a round gives
+    edges that an earlier round, but not the last, has given."""
+    e = materialize(_norm(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))), "edges")
+    seen = [_checksum(e)]
+    while True:
+        nxt = materialize(_small_star(_large_star(e)), "edges")
+        discard(e)
+        e, now = nxt, _checksum(nxt)
+        if now == seen[-1]:
+            roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+            # every star's leaf has one edge, to its root
+            return e.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+        if now in seen:
+            raise NoConvergence("connected components came back to earlier edges")
+        seen.append(now)
+
+
+def components_as_sets(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(set_id, doc_id) rows: each node with the smallest id of its component."""
-    cc = connected_components(edges, src, dst, max_rounds)
+    cc = connected_components(edges, src, dst)
     return cc.select(F.col("component").alias("set_id"), F.col("node").alias("doc_id"))

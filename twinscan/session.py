@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,22 +39,37 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _file_system(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as parquet under the checkpoint folder and read it back.
 
     Used where a result feeds several later steps: the written table survives
-    lost executors and keeps later plans short.
+    lost executors and keeps later plans short. It is deleted when the
+    application ends, or earlier by ``discard``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    fs, jvm_path = _file_system(spark, path)
+    fs.deleteOnExit(jvm_path)
+    written = spark.read.parquet(path)
+    _WRITTEN[written] = path
+    return written
+
+
+#: Tables written by materialize that discard may delete.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the table that ``materialize`` returned as ``df``; nothing may
+    read it any more."""
+    fs, jvm_path = _file_system(df.sparkSession, _WRITTEN.pop(df))
+    fs.delete(jvm_path, True)
 
 
 def python_parallelism(spark: SparkSession) -> int:
