@@ -183,8 +183,8 @@ def _token_signer(params: ScanParams, key_type: pa.DataType = pa.int64()):
 
 # documents whose running minima one vocabulary task holds before it emits them
 MAX_OPEN_DOCS = 20_000
-# documents per group in the vocabulary plan (see ``sign_by_vocabulary``)
-DOCS_PER_GROUP = 200_000
+# parts of the vocabulary that a document's tokens are signed in (see ``sign_by_vocabulary``)
+TOKEN_SLICES = 4
 
 
 def _grid_signer(params: ScanParams, key_type: pa.DataType = pa.int64()):
@@ -234,27 +234,23 @@ def sign_by_vocabulary(rows: DataFrame, params: ScanParams = DEFAULT, string_ids
                        doc_groups: int | None = None) -> DataFrame:
     """Signatures of (doc_id, token) rows for large vocabularies.
 
-    Rows are shuffled to a grid of (document group, token slice) cells and
-    sorted by token within each task, so a token is hashed once per document
-    group (once overall with one group) instead of once per text holding it.
-    Each task emits one partial signature per document it holds; these are
-    merged per document. The number of document groups grows with the number
-    of documents (``DOCS_PER_GROUP`` each), which bounds the partial
-    signatures at (documents x token slices).
+    Rows are shuffled to a grid of (document group, token slice) cells, one
+    for each task, and sorted by token, so a token is hashed once per document
+    group instead of once per text holding it. Each task emits one partial
+    signature per document it holds; these are merged per document. More
+    tasks mean more document groups, so a document never has more than
+    ``TOKEN_SLICES`` partial signatures.
     """
     spark = rows.sparkSession
     ship_package(spark)
     tasks = python_parallelism(spark)
+    slices = min(TOKEN_SLICES, tasks)
     if doc_groups is None:
-        n_docs = rows.agg(F.approx_count_distinct("doc_id").alias("n")).first()["n"] or 0
-        doc_groups = max(1, -(-n_docs // DOCS_PER_GROUP))
-    slices = max(1, tasks // doc_groups)
+        doc_groups = max(1, tasks // slices)
     cell = (F.pmod(F.xxhash64("doc_id"), F.lit(doc_groups)) * slices
-            + F.pmod(F.xxhash64("s"), F.lit(slices)))
-    ordered = (rows.select("doc_id", "s").withColumn("_cell", cell)
-               .repartition(doc_groups * slices, "_cell")
-               .sortWithinPartitions("s")
-               .select("doc_id", "s"))
+            + F.pmod(F.xxhash64("s"), F.lit(slices))).cast("int")
+    ordered = (rows.select("doc_id", "s").repartitionById(doc_groups * slices, cell)
+               .sortWithinPartitions("s"))
     key_type = pa.string() if string_ids else pa.int64()
     partial = ordered.mapInArrow(_grid_signer(params, key_type), _schema(string_ids))
     return merge_signatures(partial, params.rows)

@@ -28,11 +28,12 @@ def version_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     puts = unique_events(c.uploads.where(F.col("action") == "put"))
     checks = name_checks(F.col("path"), F.col("content"))
     staged = puts.select("path", "upload_id", "modified_at", "received_at", "content",
-                         checks["reason"].alias("_r"), checks["gzipped"].alias("_gz"))
-    # names that read_documents skips or rejects are left out; empty files
-    # stay as versions without shingles
-    kept = (staged.where(F.col("_r").isNull() | (F.col("_r") == "empty"))
-            .withColumn("_d", decode_file(F.coalesce(F.col("content"), F.lit(b"")), F.col("_gz"))))
+                         checks["name_reason"].alias("_r"), checks["gzipped"].alias("_gz"))
+    # names that give no document are left out; empty files, whatever their
+    # name ends in, stay as versions without shingles
+    content = F.coalesce("content", F.lit(b""))
+    kept = (staged.where(F.col("_r").isNull())
+            .withColumn("_d", decode_file(content, F.col("_gz") & (F.octet_length(content) > 0))))
     kept = kept.where(~F.col("_d.bad_gzip"))
     sh = F.array_distinct(char_shingles(F.col("_d.text"), c.params.k))
     versions = kept.select("path", "upload_id", "modified_at", "received_at", sh.alias("s"))
@@ -66,8 +67,7 @@ def submissions_without_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-ins made after their assignment's deadline, with the delay."""
     c = Corpus(spark, data_dir)
-    # the catalogue has one row per assignment; it stays small at any scale
-    due = F.broadcast(c.assignments.select("assignment_id", "due_at"))
+    due = c.assignments.select("assignment_id", "due_at")
     s = c.submissions.join(due, "assignment_id").where(F.col("submitted_at") > F.col("due_at"))
     delay = F.floor((F.unix_micros("submitted_at") - F.unix_micros("due_at")) / F.lit(1_000_000)).cast("long")
     return s.select("submission_id", "assignment_id", "student", delay.alias("delay_seconds"))

@@ -101,14 +101,19 @@ def shingle_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_fanout_rows(shingles: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     """(doc_id, shingle, band_id, hashes): one row per shingle occurrence and
-    band, as the unoptimised scan emits them. The hash vectors are built once
-    per distinct shingle and band, then joined to the occurrences."""
-    vectors = (hash_table(shingles.select("shingle"), params)
-               .groupBy("shingle", "band_id")
-               .agg(F.array_sort(F.collect_list(F.struct("row_id", "hash"))).alias("h"))
-               .select("shingle", "band_id", F.col("h.hash").alias("hashes")))
-    return shingles.select("doc_id", "shingle").join(vectors, "shingle").select(
-        "doc_id", "shingle", "band_id", "hashes")
+    band, as the unoptimised scan emits them.
+
+    A document's repeats of a shingle are counted first, and hashed together.
+    No step gathers a shingle's documents, so frequent ones are no burden."""
+    salts, grid = params.salt_grid()
+    counted = shingles.groupBy("doc_id", "shingle").agg(F.count("*").alias("n"))
+    hashed = counted.withColumn("h", F.transform(F.array(*map(F.lit, salts)), lambda s: salted_hash(F.col("shingle"), s)))
+    places = F.array(*[F.array(*map(F.lit, own)) for own in grid])
+    bands = F.transform(places, lambda own: F.transform(own, lambda i: F.get("h", i)))
+    return (hashed.select("doc_id", "shingle", "n", F.posexplode(bands).alias("band", "hashes"))
+            .select("doc_id", "shingle", (F.col("band") + 1).alias("band_id"), "hashes",
+                    F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"))
+            .drop("i"))
 
 
 def band_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,8 +311,9 @@ def band_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def plagiarism_scan_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole scan in a run folder that a restart resumes from."""
+def plagiarism_scan_resume(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The whole scan in a run folder, which a restart with the same
+    ``run_dir`` resumes from; without one the run gets a new folder."""
     from twinscan.plans.durable import resumable_scan
     c = Corpus(spark, data_dir)
-    return resumable_scan(c.documents.select("doc_id", "text"), scratch_path(spark, "scan_run"), c.params)
+    return resumable_scan(c.documents.select("doc_id", "text"), run_dir or scratch_path(spark, "scan_run"), c.params)

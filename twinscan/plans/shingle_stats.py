@@ -31,11 +31,6 @@ def shingle_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_doc.groupBy("shingle").agg(F.count("*").alias("n_docs"), F.sum("occ").alias("n_occurrences"))
 
 
-def _code_point_key(col: F.Column) -> F.Column:
-    # Spark compares strings by their UTF-8 bytes, which orders them by code points
-    return col
-
-
 def frequent_shingles(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` shingles held by the most documents.
 
@@ -44,8 +39,8 @@ def frequent_shingles(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
     c = Corpus(spark, data_dir)
     df = (_file_distinct_shingles(c).select("shingle", "doc_id").distinct()
           .groupBy("shingle").agg(F.count("*").alias("n_docs")))
-    ranked = df.orderBy(F.desc("n_docs"), _code_point_key(F.col("shingle"))).limit(top)
-    w = Window.orderBy(F.desc("n_docs"), _code_point_key(F.col("shingle")))
+    ranked = df.orderBy(F.desc("n_docs"), "shingle").limit(top)
+    w = Window.orderBy(F.desc("n_docs"), "shingle")
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "shingle", "n_docs")
 
 
@@ -76,8 +71,7 @@ def bucket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     sizes = c.signatures.groupBy("band_id", "signature").agg(F.count("*").alias("n_docs"))
     return (sizes.groupBy("n_docs").agg(F.count("*").alias("n_buckets"))
-            .withColumn("n_pairs", F.col("n_buckets") * F.col("n_docs") * (F.col("n_docs") - 1) / 2)
-            .withColumn("n_pairs", F.col("n_pairs").cast("long")))
+            .withColumn("n_pairs", F.expr("n_buckets * (n_docs * (n_docs - 1) div 2)")))
 
 
 def oversized_buckets(spark: SparkSession, data_dir: str, m: int = 100) -> DataFrame:
@@ -93,8 +87,10 @@ def approx_distinct_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct shingles per assignment (rsd 1%)."""
     c = Corpus(spark, data_dir)
     asg = c.submissions.select(F.col("submission_id").alias("doc_id"), "assignment_id")
-    return (_file_distinct_shingles(c).join(asg, "doc_id")
-            .groupBy("assignment_id")
+    # outer: a document without a shingle still counts for its assignment
+    shingles = c.documents.select("doc_id", F.explode_outer(
+        F.array_distinct(char_shingles(F.col("text"), c.params.k))).alias("shingle"))
+    return (shingles.join(asg, "doc_id").groupBy("assignment_id")
             .agg(F.approx_count_distinct("shingle", 0.01).cast("double").alias("n_distinct")))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from twinscan.session import ship_package
 
 REASONS = ("skipped_name", "empty", "bad_id", "id_overflow", "bad_gzip")
-ID_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"   # $ would allow a line end behind the digits
 
 _DECODED = T.StructType([
     T.StructField("text", T.StringType()),
@@ -70,16 +70,17 @@ def file_name(path: F.Column) -> F.Column:
 
 
 def name_checks(path: F.Column, content: F.Column) -> dict[str, F.Column]:
-    """Columns derived from a file's name and size: id text, parsed id, reason
-    from the name and size alone (null when none applies) and the gzip flag."""
+    """Columns derived from a file's name and size: parsed id, reason from the
+    name and size alone, reason from the name alone (each null when none
+    applies) and the gzip flag."""
     name = file_name(path)
     id_text = F.substring_index(name, ".", 1)
     doc_id = F.when(id_text.rlike(ID_PATTERN), id_text.try_cast("bigint"))
-    reason = (F.when(name.startswith("_") | name.startswith("."), F.lit("skipped_name"))
-              .when(content.isNull() | (F.octet_length(content) == 0), F.lit("empty"))
-              .when(~id_text.rlike(ID_PATTERN), F.lit("bad_id"))
-              .when(doc_id.isNull(), F.lit("id_overflow")))
-    return {"doc_id": doc_id, "reason": reason, "gzipped": name.endswith(".gz")}
+    skipped = F.when(name.startswith("_") | name.startswith("."), F.lit("skipped_name"))
+    bad = F.when(~id_text.rlike(ID_PATTERN), F.lit("bad_id")).when(doc_id.isNull(), F.lit("id_overflow"))
+    empty = F.when(content.isNull() | (F.octet_length(content) == 0), F.lit("empty"))
+    return {"doc_id": doc_id, "reason": F.coalesce(skipped, empty, bad), "name_reason": F.coalesce(skipped, bad),
+            "gzipped": name.endswith(".gz")}
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -106,28 +107,6 @@ def classify_files(files: DataFrame) -> DataFrame:
             .drop("_d", "_gz", "_name_reason"))
 
 
-def documents_from_files(files: DataFrame) -> DataFrame:
-    """Kept files as documents: (path, doc_id, text), one row per file."""
-    return (classify_files(files.select("path", "content"))
-            .where(F.col("reason").isNull())
-            .select("path", "doc_id", "text"))
-
-
-def quarantine(files: DataFrame) -> DataFrame:
-    """Files that cannot become documents, with the first reason: (path, reason)."""
-    return (classify_files(files.select("path", "content"))
-            .where(F.col("reason").isNotNull())
-            .select("path", "reason"))
-
-
-def decode_replacements(files: DataFrame) -> DataFrame:
-    """Kept files whose bytes were not valid UTF-8, with the number of
-    maximal invalid subsequences replaced by U+FFFD."""
-    return (classify_files(files.select("path", "content"))
-            .where(F.col("reason").isNull() & (F.col("n_replaced") > 0))
-            .select("path", "doc_id", "n_replaced"))
-
-
 def strict_document_ids(files: DataFrame) -> DataFrame:
     """Key files by id as the original job does: fail on any bad file name.
 
