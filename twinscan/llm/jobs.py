@@ -43,7 +43,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return (plan_mix(docs, size=F.col("words"))
             .select("row.doc_id", "size", "source_size", "target", taken.alias("taken"),
                     F.get("takes", F.lit(0))["position"].alias("position"))
-            .orderBy(F.col("position").asc_nulls_last()))
+            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
