@@ -22,7 +22,7 @@ from twinscan.operators.minhash import (checked_merge, compatibility, sign_texts
 from twinscan.operators.pairs import candidate_pairs
 from twinscan.params import DEFAULT, ScanParams
 from twinscan.plans.corpus import Corpus
-from twinscan.session import read_table, scratch_path
+from twinscan.session import python_parallelism, read_table, scratch_path
 from twinscan.sources.files import strict_document_ids
 
 
@@ -99,15 +99,27 @@ def shingle_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_table(shingle_rows(Corpus(spark, data_dir).documents))
 
 
+#: Parts in which the documents of one shingle are joined to its hashes.
+FANOUT_PARTS = 8
+
+
 def band_fanout_rows(shingles: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
     """(doc_id, shingle, band_id, hashes): one row per shingle occurrence and
     band, as the unoptimised scan emits them.
 
-    A document's repeats of a shingle are counted first, and hashed together.
-    No step gathers a shingle's documents, so frequent ones are no burden."""
+    A document's repeats of a shingle are counted first. Each distinct shingle
+    is hashed once and joined in ``FANOUT_PARTS`` parts by document, so the
+    documents of a frequent one are spread; bands and repeats are expanded last."""
     salts, grid = params.salt_grid()
     counted = shingles.groupBy("doc_id", "shingle").agg(F.count("*").alias("n"))
-    hashed = counted.withColumn("h", F.transform(F.array(*map(F.lit, salts)), lambda s: salted_hash(F.col("shingle"), s)))
+    # few bytes become many rows here, so the number of tasks must not follow the bytes
+    tasks = python_parallelism(shingles.sparkSession)
+    hashed = (counted.select("shingle").distinct().repartition(tasks)
+              .withColumn("h", F.transform(F.array(*map(F.lit, salts)), lambda s: salted_hash(F.col("shingle"), s)))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FANOUT_PARTS - 1))))
+              .repartition(tasks, "shingle", "part"))
+    hashed = (counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(FANOUT_PARTS)).cast("int"))
+              .repartition(tasks, "shingle", "part").join(hashed, ["shingle", "part"]))
     places = F.array(*[F.array(*map(F.lit, own)) for own in grid])
     bands = F.transform(places, lambda own: F.transform(own, lambda i: F.get("h", i)))
     return (hashed.select("doc_id", "shingle", "n", F.posexplode(bands).alias("band", "hashes"))
