@@ -100,6 +100,14 @@ def token_sets(tokens: DataFrame, id_col: str, token_col: str) -> DataFrame:
             .where(F.col("n") > 0))
 
 
+def equal_sets(sets: DataFrame) -> DataFrame:
+    """(doc_id, first_id): the smallest id of the documents whose sets equal
+    that of ``doc_id``."""
+    keyed = sets.select("doc_id", F.sha2(F.to_json("shingles"), 256).alias("key"))
+    first = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    return keyed.join(first, "key").select("doc_id", "first_id")
+
+
 def ratio_test(shared: F.Column, union: F.Column, threshold: float) -> F.Column:
     """shared / union >= threshold, tested exactly in integers."""
     frac = Fraction(str(threshold))

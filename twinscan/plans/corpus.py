@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from twinscan.operators.components import components_as_sets
 from twinscan.operators.lsh import group_signatures
 from twinscan.operators.minhash import sign_texts
-from twinscan.operators.pairs import (candidate_pairs, exact_pairs, shingle_sets,
-                                      verify_pairs)
+from twinscan.operators.pairs import (candidate_pairs, equal_sets, exact_pairs,
+                                      shingle_sets, verify_pairs)
 from twinscan.params import DEFAULT, ScanParams
 from twinscan.session import materialize, read_table, ship_package
 from twinscan.sources.feed import current_files
@@ -105,7 +105,18 @@ class Corpus:
 
     @cached_property
     def suspect_sets(self) -> DataFrame:
-        return components_as_sets(self.verified.select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst")))
+        """Components of the verified pairs. Documents with equal shingle sets
+        are linked to the first of them, which alone is paired with others, so
+        n copies give n links rather than a pair for every two of them."""
+        first = equal_sets(self.sets)
+        if self.materialize_documents:
+            first = materialize(first, "equal_sets")
+        distinct = first.where(F.col("doc_id") == F.col("first_id")).select("doc_id")
+        pairs = candidate_pairs(self.signatures.join(distinct, "doc_id", "left_semi"))
+        similar = verify_pairs(pairs, self.sets, self.threshold)
+        links = first.where(F.col("doc_id") != F.col("first_id")).select("first_id", "doc_id")
+        return components_as_sets(similar.select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
+                                  .unionByName(links.toDF("src", "dst")))
 
     def assignment_of_docs(self) -> DataFrame:
         """(doc_id, assignment_id, student, team_no, submitted_at) for

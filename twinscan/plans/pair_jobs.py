@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from twinscan.operators.components import components_as_sets
 from twinscan.operators.pairs import ratio_test, verify_pairs
+from twinscan.operators.sketches import agreement, sketch
+from twinscan.params import DEFAULT, ScanParams
 from twinscan.plans.corpus import Corpus
-from twinscan.session import scratch_path
+from twinscan.session import materialize, scratch_path
 
 
 def _pairs_in_assignment(pairs: DataFrame, c: Corpus) -> DataFrame:
@@ -38,51 +40,55 @@ def verified_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus(spark, data_dir, materialize_documents=True).verified
 
 
-def suspect_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_sets(spark: SparkSession, data_dir: str, params: ScanParams = DEFAULT) -> DataFrame:
     """(set_id, doc_id): connected components of verified pairs."""
-    return Corpus(spark, data_dir, materialize_documents=True).suspect_sets
+    return Corpus(spark, data_dir, params, materialize_documents=True).suspect_sets
 
 
-def copied_sets_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per suspect set with all members, written as a table."""
+def copied_sets_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per suspect set with all members, written as table ``sets``
+    under ``out_dir`` (by default a new folder)."""
     c = Corpus(spark, data_dir, materialize_documents=True)
     sets = (c.suspect_sets.groupBy("set_id")
             .agg(F.array_sort(F.collect_list("doc_id")).alias("doc_ids"), F.count("*").alias("n_docs")))
-    out = os.path.join(scratch_path(spark, "copied_sets"), "sets")
+    out = os.path.join(out_dir or scratch_path(spark, "copied_sets"), "sets")
     sets.write.parquet(out)
     return spark.read.parquet(out)
 
 
-def exact_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of one assignment with Jaccard >= 0.8, found without hashing.
+def prefix_pairs(docs: DataFrame, threshold: float) -> DataFrame:
+    """(assignment_id, doc_a, doc_b): all pairs of one assignment that may have
+    Jaccard similarity ``threshold``, from (assignment_id, doc_id, shingles, n).
+
+    With the shingles of an assignment in one common order, two sets A and B
+    at the threshold t share one of the first |A| - ceil(t |A|) + 1 of A and of
+    as many of B. The order is by the number of documents that hold a shingle,
+    rarest first, so that few documents meet on each."""
+    part = Fraction(str(threshold))
+    prefix = F.col("n") - F.expr(f"(n * {part.numerator} + {part.denominator - 1}) div {part.denominator}") + 1
+    held = docs.select("assignment_id", "doc_id", "n", F.explode("shingles").alias("s"))
+    holders = held.groupBy("assignment_id", "s").agg(F.count("*").alias("n_holders"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n_holders", "s"))
+    # a shingle of one document takes a place but pairs nothing
+    first = materialize(held.join(holders, ["assignment_id", "s"]).withColumn("place", place)
+                        .where((F.col("place") <= prefix) & (F.col("n_holders") > 1))
+                        .select("assignment_id", "s", "doc_id", "n"), "prefixes")
+    a = first.select("assignment_id", "s", F.col("doc_id").alias("doc_a"), F.col("n").alias("n_a"))
+    b = first.select("assignment_id", "s", F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b"))
+    return (a.join(b, ["assignment_id", "s"])
+            .where((F.col("doc_a") < F.col("doc_b"))
+                   & ratio_test(F.least("n_a", "n_b"), F.greatest("n_a", "n_b"), threshold))
+            .select("assignment_id", "doc_a", "doc_b").distinct())
+
 
-    Pairs are generated from shared shingles rather than from all pairs of an
-    assignment: for each shingle, the documents of one assignment holding it
-    meet, and the pair's shared count is the number of shingles they meet on.
-    Shingles held by more documents than any pair at the threshold could need
-    are not skipped; instead prefix and size filters prune pairs exactly."""
+def exact_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of one assignment with Jaccard >= 0.8, found without hashing:
+    pairs that share a rare shingle are verified on their whole sets."""
     c = Corpus(spark, data_dir, materialize_documents=True)
-    t = c.threshold
     docs = c.sets.join(c.submissions.select(F.col("submission_id").alias("doc_id"), "assignment_id"), "doc_id")
-    # prefix filter: two sets with Jaccard >= t share one of the first
-    # |A| - ceil(t |A|) + 1 tokens of each set in a common global order; the
-    # order is by a hash of the token, so frequent tokens are not all first
-    frac = Fraction(str(t))
-    ceil_tn = F.floor((F.col("n") * frac.numerator + (frac.denominator - 1)) / F.lit(frac.denominator))
-    prefix_len = (F.col("n") - ceil_tn + 1).cast("int")
-    ordered = F.transform(F.array_sort(F.transform("shingles", lambda x: F.struct(F.xxhash64(x).alias("h"),
-                                                                                    x.alias("s")))),
-                          lambda x: x["s"])
-    prefixed = docs.select("assignment_id", "doc_id", "n",
-                           F.explode(F.slice(ordered, 1, prefix_len)).alias("s"))
-    left = prefixed.select("assignment_id", "s", F.col("doc_id").alias("doc_a"), F.col("n").alias("n_a"))
-    right = prefixed.select("assignment_id", "s", F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b"))
-    cand = (left.join(right, ["assignment_id", "s"])
-            .where((F.col("doc_a") < F.col("doc_b"))
-                   & ratio_test(F.least("n_a", "n_b"), F.greatest("n_a", "n_b"), t))
-            .select("assignment_id", "doc_a", "doc_b").distinct())
-    v = verify_pairs(cand, c.sets, t)
-    return v.join(cand, ["doc_a", "doc_b"]).select("assignment_id", "doc_a", "doc_b", "jaccard")
+    pairs = materialize(prefix_pairs(docs, c.threshold), "prefix_pairs")
+    return (verify_pairs(pairs, c.sets, c.threshold).join(pairs, ["doc_a", "doc_b"])
+            .select("assignment_id", "doc_a", "doc_b", "jaccard"))
 
 
 def containment_matches(spark: SparkSession, data_dir: str, min_containment: float = 0.9) -> DataFrame:
@@ -284,34 +290,15 @@ def cross_year_matches(spark: SparkSession, data_dir: str) -> DataFrame:
                     "jaccard")
 
 
-SKETCH_SIZE = 4096
-
-
-def bottom_k_sketches(sets: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """(doc_id, sketch): the ``k`` smallest 64-bit hashes of each document's
-    distinct shingles, ascending. Built from the sorted shingle arrays."""
-    hashed = F.array_sort(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))))
-    return sets.select("doc_id", F.slice(hashed, 1, k).alias("sketch"))
-
-
-def sketch_jaccard(sa: F.Column, sb: F.Column, k: int = SKETCH_SIZE) -> F.Column:
-    """Bottom-k estimate of Jaccard similarity from two sketches: the share of
-    the k smallest hashes of the union that lie in both sketches (exact when
-    the union has at most k hashes)."""
-    union = F.slice(F.array_sort(F.array_union(sa, sb)), 1, k)
-    both = F.array_intersect(F.array_intersect(union, sa), sb)
-    return F.size(both) / F.size(union)
-
-
 def minhash_jaccard_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jaccard estimate of every candidate pair from bottom-4096 MinHash
-    sketches, without comparing shingle sets."""
+    """Jaccard estimate of every candidate pair from MinHash sketches, without
+    comparing shingle sets."""
     c = Corpus(spark, data_dir, materialize_documents=True)
-    sk = bottom_k_sketches(c.sets)
-    a = sk.select(F.col("doc_id").alias("doc_a"), F.col("sketch").alias("sa"))
-    b = sk.select(F.col("doc_id").alias("doc_b"), F.col("sketch").alias("sb"))
+    sketches = materialize(c.sets.select("doc_id", sketch(F.col("shingles")).alias("sketch")), "sketches")
+    a = sketches.select(F.col("doc_id").alias("doc_a"), F.col("sketch").alias("sketch_a"))
+    b = sketches.select(F.col("doc_id").alias("doc_b"), F.col("sketch").alias("sketch_b"))
     return (c.pairs.select("doc_a", "doc_b").join(a, "doc_a").join(b, "doc_b")
-            .select("doc_a", "doc_b", sketch_jaccard(F.col("sa"), F.col("sb")).alias("estimate")))
+            .select("doc_a", "doc_b", agreement(F.col("sketch_a"), F.col("sketch_b")).alias("estimate")))
 
 
 def starter_code_filtered_groups(spark: SparkSession, data_dir: str) -> DataFrame:

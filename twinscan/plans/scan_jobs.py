@@ -176,15 +176,16 @@ def write_report(groups: DataFrame, out_dir: str) -> DataFrame:
     return report
 
 
-def candidate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One '[id, id, ...]' line per candidate group, written as text and table."""
+def candidate_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One '[id, id, ...]' line per candidate group, written as text and table
+    under ``out_dir`` (by default a new folder)."""
     c = Corpus(spark, data_dir)
-    return write_report(c.groups, scratch_path(spark, "candidate_report"))
+    return write_report(c.groups, out_dir or scratch_path(spark, "candidate_report"))
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str, params: ScanParams = DEFAULT) -> DataFrame:
     """Candidate groups of the current documents: (band_id, signature, doc_ids)."""
-    return Corpus(spark, data_dir).groups
+    return Corpus(spark, data_dir, params).groups
 
 
 def stage_counts(corpus: Corpus, documents: DataFrame, signatures: DataFrame,
@@ -251,9 +252,11 @@ def run_scan(corpus: Corpus, out_dir: str) -> DataFrame:
     return table
 
 
-def plagiarism_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole original job: hand-in feed to report lines per shared bucket."""
-    return run_scan(Corpus(spark, data_dir), scratch_path(spark, "plagiarism_scan"))
+def plagiarism_scan(spark: SparkSession, data_dir: str, params: ScanParams = DEFAULT,
+                    out_dir: str | None = None) -> DataFrame:
+    """The whole scan, from the hand-in feed to a report line for each shared
+    bucket, written under ``out_dir`` (by default a new folder)."""
+    return run_scan(Corpus(spark, data_dir, params), out_dir or scratch_path(spark, "plagiarism_scan"))
 
 
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its own type."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
@@ -54,7 +55,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    fs, jvm_path = _file_system(spark, path)
+    fs, jvm_path = file_system(spark, path)
     fs.deleteOnExit(jvm_path)
     written = spark.read.parquet(path)
     _WRITTEN[written] = path
@@ -68,7 +69,7 @@ _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def discard(df: DataFrame) -> None:
     """Delete the table that ``materialize`` returned as ``df``; nothing may
     read it any more."""
-    fs, jvm_path = _file_system(df.sparkSession, _WRITTEN.pop(df))
+    fs, jvm_path = file_system(df.sparkSession, _WRITTEN.pop(df))
     fs.delete(jvm_path, True)
 
 
