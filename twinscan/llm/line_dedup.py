@@ -28,7 +28,7 @@ from twinscan.session import materialize, ship_package
 #: Line hashes that the rolling hash covers.
 WINDOW = 2
 #: A chunk ends at one line in this many, on average.
-MEAN_LINES = 4
+MEAN_LINES = 2
 #: Bits of the table of repeated hashes, as a power of two.
 TABLE_BITS = 25
 
