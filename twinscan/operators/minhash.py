@@ -372,8 +372,9 @@ def checked_merge(tables: list[DataFrame], rows: int) -> DataFrame:
     """Merge stored signature tables after checking their parameters agree.
 
     Raises ValueError naming the mismatching parameters. The check reads only
-    the small parameter summary of each table.
+    the small parameter summary of each table. Empty tables fit any other.
     """
+    tables = [t for t in tables if not t.isEmpty()] or tables[:1]
     base = tables[0]
     for other in tables[1:]:
         row = compatibility(base, other).first()

@@ -39,11 +39,11 @@ def bucket_pairs(keys: DataFrame, id_col: str = "doc_id", block_size: int = BLOC
                .withColumn("blk", F.pmod(F.xxhash64("id"), F.col("nb")).cast("int")))
     other = F.explode(F.sequence(F.lit(0), F.col("nb") - 1))
     # a member of block i meets every block j in cell (min(i, j), max(i, j))
+    # and stands on the left where its own block is the higher one
     left = (members.select(*keys_, "id", "blk", other.alias("o"))
-            .select(*keys_, F.col("id").alias("a"),
-                    F.least("blk", "o").alias("c1"), F.greatest("blk", "o").alias("c2"),
-                    F.col("blk").alias("blk_a")))
-    # on the other side a member appears only in cells where its block is the lower one
+            .where(F.col("o") <= F.col("blk"))
+            .select(*keys_, F.col("id").alias("a"), F.col("o").alias("c1"), F.col("blk").alias("c2")))
+    # on the right a member appears only in cells where its block is the lower one
     right = (members.select(*keys_, "id", "blk", other.alias("o"))
              .where(F.col("o") >= F.col("blk"))
              .select(*keys_, F.col("id").alias("b"),
@@ -51,7 +51,7 @@ def bucket_pairs(keys: DataFrame, id_col: str = "doc_id", block_size: int = BLOC
     joined = left.join(right, keys_ + ["c1", "c2"])
     # a pair in blocks i < j is kept once, with a from j and b from i;
     # within one block, once with a < b
-    own = (F.col("blk_a") == F.col("c2")) & ((F.col("c1") != F.col("c2")) | (F.col("a") < F.col("b")))
+    own = (F.col("c1") != F.col("c2")) | (F.col("a") < F.col("b"))
     return (joined.where(own)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *keys_))
 

@@ -22,7 +22,7 @@ from twinscan.operators.minhash import (checked_merge, compatibility, sign_texts
 from twinscan.operators.pairs import candidate_pairs
 from twinscan.params import DEFAULT, ScanParams
 from twinscan.plans.corpus import Corpus
-from twinscan.session import python_parallelism, read_table, scratch_path
+from twinscan.session import materialize, python_parallelism, read_table, scratch_path
 from twinscan.sources.files import strict_document_ids
 
 
@@ -143,9 +143,10 @@ def merge_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     merged into the signatures of each document's union of files."""
     c = Corpus(spark, data_dir, materialize_documents=True)
     is_py = c.documents.path.endswith(".py")
-    py = with_parameters(sign_texts(c.documents.where(is_py), c.params), c.params)
-    other = with_parameters(sign_texts(c.documents.where(~is_py), c.params), c.params)
-    return checked_merge([py, other], c.params.rows)
+    # written, since the check of their parameters reads them too
+    signed = [materialize(with_parameters(sign_texts(c.documents.where(kind), c.params), c.params), "signatures")
+              for kind in (is_py, ~is_py)]
+    return checked_merge(signed, c.params.rows)
 
 
 def band_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,12 +309,16 @@ SWEEP_SETTINGS = ((8, 4), (20, 5), (50, 10), (100, 10))
 
 
 def band_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket, group and pair counts for several band and row settings."""
-    c = Corpus(spark, data_dir, materialize_documents=True)
+    """Bucket, group and pair counts for several band and row settings.
+
+    Row r of band b has salt b * r in every setting, so the signatures of the
+    largest one hold those of all others."""
+    bands, rows = (max(own) for own in zip(*SWEEP_SETTINGS, strict=True))
+    c = Corpus(spark, data_dir, ScanParams(bands=bands, rows=rows), materialize_documents=True)
     out = None
     for bands, rows in SWEEP_SETTINGS:
-        params = ScanParams(k=c.params.k, bands=bands, rows=rows)
-        sigs = sign_texts(c.documents, params)
+        sigs = c.signatures.where(F.col("band_id") <= bands).select(
+            "doc_id", "band_id", F.slice("signature", 1, rows).alias("signature"))
         buckets = sigs.groupBy("band_id", "signature").agg(F.count("*").alias("n"))
         stats = buckets.agg(F.count("*").alias("n_buckets"),
                             F.count(F.when(F.col("n") >= 2, 1)).alias("n_groups"),
