@@ -103,7 +103,8 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = 20, scale: float = 64.
     there are fewer candidates. Vectors that are null or hold null or
     non-finite components take no part, neither do null ids; shorter vectors
     count as padded with zeros. Ids are whole numbers. Rows that share an id are
-    no candidates for each other, and only one of them is asked for. The queries are a stated set: they are searched for in blocks.
+    no candidates for each other, and only one of them is asked for. The
+    queries are a stated set: they are searched for in blocks.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
