@@ -10,13 +10,14 @@ def plain(rows):
     where = defaultdict(list)
     for doc, text, *_ in rows:
         if doc is not None:
+            lines = (text or "").split("\n")
             for a, b, _, number in chunks(text):
-                where["\n".join(text.split("\n")[a:b])].append((doc, number))
+                where["\n".join(lines[a:b])].append((doc, number))
     out = []
     for doc, text, *_ in rows:
-        gone = [(a, b) for a, b, _, number in chunks(text)
-                if doc is not None and min(where["\n".join(text.split("\n")[a:b])]) != (doc, number)]
         lines = (text or "").split("\n")
+        gone = [(a, b) for a, b, _, number in chunks(text)
+                if doc is not None and min(where["\n".join(lines[a:b])]) != (doc, number)]
         for a, b in reversed(gone):
             del lines[a:b]
         out.append((doc, text if not gone else "\n".join(lines), sum(b - a for a, b in gone)))
