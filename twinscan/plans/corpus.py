@@ -12,6 +12,7 @@ documents again.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,15 @@ THRESHOLD = 0.8
 
 class Corpus:
     def __init__(self, spark: SparkSession, data_dir: str, params: ScanParams = DEFAULT,
-                 threshold: float = THRESHOLD, materialize_documents: bool = False):
+                 threshold: float = THRESHOLD, materialize_documents: bool = False,
+                 until: datetime | None = None):
+        """``until`` leaves out feed rows received later."""
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
         self.threshold = threshold
         self.materialize_documents = materialize_documents
+        self.until = until
         ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -45,7 +49,8 @@ class Corpus:
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return self.table("uploads")
+        uploads = self.table("uploads")
+        return uploads if self.until is None else uploads.where(F.col("received_at") <= F.lit(self.until))
 
     @cached_property
     def submissions(self) -> DataFrame:

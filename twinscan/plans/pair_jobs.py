@@ -232,9 +232,9 @@ def student_offense_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.count_distinct("assignment_id").alias("n_assignments"))
 
 
-def team_exempt_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspect sets after excusing own work and registered partners."""
-    c = Corpus(spark, data_dir, materialize_documents=True)
+def unexcused_pairs(c: Corpus) -> DataFrame:
+    """Verified pairs that are neither one student's work nor that of partners
+    registered for the same assignment."""
     s = c.assignment_of_docs()
     a = s.select(*[F.col(x).alias(f"{x}_a") for x in s.columns])
     b = s.select(*[F.col(x).alias(f"{x}_b") for x in s.columns])
@@ -243,7 +243,12 @@ def team_exempt_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     same_student = F.col("student_a").isNotNull() & (F.col("student_a") == F.col("student_b"))
     partners = (F.col("team_no_a").isNotNull() & (F.col("team_no_a") == F.col("team_no_b"))
                 & (F.col("assignment_id_a") == F.col("assignment_id_b")))
-    kept = v.where(~F.coalesce(same_student | partners, F.lit(False)))
+    return v.where(~F.coalesce(same_student | partners, F.lit(False))).select("doc_a", "doc_b")
+
+
+def team_exempt_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspect sets after excusing own work and registered partners."""
+    kept = unexcused_pairs(Corpus(spark, data_dir, materialize_documents=True))
     return components_as_sets(kept.select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst")))
 
 

@@ -21,7 +21,8 @@ def unique_events(uploads: DataFrame) -> DataFrame:
     return uploads.dropDuplicates(["upload_id"])
 
 
-def _latest_event(uploads: DataFrame, key: str = "path") -> DataFrame:
+def latest_events(uploads: DataFrame, key: str = "path") -> DataFrame:
+    """The event that decides each path's state, deletes included."""
     # max over a struct compares its fields in order: latest modified_at, then
     # later received_at, then larger upload_id. The aggregate combines map-side,
     # so a path written many times never piles up in one task.
@@ -39,7 +40,7 @@ def current_files(uploads: DataFrame) -> DataFrame:
     received_at, then larger upload_id); a path whose winner is a delete is
     absent. Idempotent: repeats and replays give the same table.
     """
-    latest = _latest_event(uploads)
+    latest = latest_events(uploads)
     return (latest.where(F.col("action") == "put")
             .select("path", "upload_id", "assignment_id", "modified_at", "length", "content"))
 
