@@ -71,14 +71,13 @@ class Corpus:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_files(self.files)
+        """Every current file with its id and text, or the reason to set it aside."""
+        files = classify_files(self.files)
+        return materialize(files.drop("content"), "files") if self.materialize_documents else files
 
     @cached_property
     def documents(self) -> DataFrame:
-        docs = self.classified.where(F.col("reason").isNull()).select("path", "doc_id", "text")
-        if self.materialize_documents:
-            docs = materialize(docs, "documents")
-        return docs
+        return self.classified.where(F.col("reason").isNull()).select("path", "doc_id", "text")
 
     @cached_property
     def signatures(self) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinscan.operators.lsh import lsh_buckets, near_duplicate_groups
+from twinscan.operators.lsh import lsh_buckets
 from twinscan.operators.minhash import PARAMETER_COLUMNS, sign_texts
 from twinscan.params import DEFAULT, ScanParams
 from twinscan.plans.corpus import Corpus
@@ -99,16 +99,13 @@ def upload_outcomes(spark: SparkSession, data_dir: str, params: ScanParams = DEF
     under ``out_dir`` (by default a new folder): replaced by another event of
     its path, a removal, set aside for a reason, too short to compare, matched
     with other hand-ins or not."""
-    c = Corpus(spark, data_dir, params)
-    files = materialize(c.classified.select("upload_id", "doc_id", "reason", "text"), "files")
-    texts = files.where(F.col("reason").isNull())
-    groups = near_duplicate_groups(texts, params)
-    matched = groups.select(F.explode("doc_ids").alias("doc_id")).distinct().withColumn("matched", F.lit(True))
+    c = Corpus(spark, data_dir, params, materialize_documents=True)
+    matched = c.groups.select(F.explode("doc_ids").alias("doc_id")).distinct().withColumn("matched", F.lit(True))
     # windows of k characters, without the last one in the original mode
     shortest = params.k if params.shingle_mode == "textbook" else params.k + 1
     fate = (F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.length("text") < shortest, "too_short")
             .when(F.col("matched"), "matched").otherwise("unmatched"))
-    fates = files.join(matched, "doc_id", "left").select("upload_id", "doc_id", fate.alias("fate"))
+    fates = c.classified.join(matched, "doc_id", "left").select("upload_id", "doc_id", fate.alias("fate"))
 
     events = c.uploads.groupBy("upload_id", "path", "action").agg(F.count("*").alias("n_deliveries"))
     current = latest_events(c.uploads.select("path", "modified_at", "received_at", "upload_id")).select(
