@@ -1,26 +1,22 @@
 import random
-from collections import defaultdict
 
 from twinscan.llm import line_dedup
 from twinscan.llm.line_dedup import chunks, remove_repeated_chunks
 
 
 def plain(rows):
-    """Keep each multi-line chunk's text only where it occurs first."""
-    where = defaultdict(list)
-    for doc, text, *_ in rows:
-        if doc is not None:
-            lines = (text or "").split("\n")
-            for a, b, _, number in chunks(text):
-                where["\n".join(lines[a:b])].append((doc, number))
+    """Keep each chunk's text only where it occurs first."""
+    first = {}
+    for doc, text, *_ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
+        lines = (text or "").split("\n")
+        for a, b, _ in chunks(text):
+            first.setdefault("\n".join(lines[a:b]), (doc, a))
     out = []
     for doc, text, *_ in rows:
         lines = (text or "").split("\n")
-        gone = [(a, b) for a, b, _, number in chunks(text)
-                if doc is not None and min(where["\n".join(lines[a:b])]) != (doc, number)]
-        for a, b in reversed(gone):
-            del lines[a:b]
-        out.append((doc, text if not gone else "\n".join(lines), sum(b - a for a, b in gone)))
+        gone = {i for a, b, _ in chunks(text) for i in range(a, b)
+                if doc is not None and first["\n".join(lines[a:b])] != (doc, a)}
+        out.append((doc, "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(gone)))
     return sorted(out, key=str)
 
 
@@ -60,7 +56,7 @@ def test_boundaries_resist_shifts():
 
     def found(lead):
         lines = [f"lead {i}" for i in range(lead)] + passage
-        return {tuple(lines[a:b]) for a, b, _, _ in chunks("\n".join(lines)) if a >= lead}
+        return {tuple(lines[a:b]) for a, b, _ in chunks("\n".join(lines)) if a >= lead}
 
     for lead in range(1, 8):
         assert len(found(0) & found(lead)) >= len(found(0)) - 2
@@ -68,3 +64,19 @@ def test_boundaries_resist_shifts():
 
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_passages_are_caught_whole(spark):
+    # made-up texts: two shared lines, each time between other lines
+    rows = [(i, f"before {i}\nfirst of {i // 2}\n\nsecond of {i // 2}\nafter {i}") for i in range(200)]
+    removed = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.removed_lines == 0 for r in removed if r.doc_id % 2 == 0)
+    assert sum(r.removed_lines == 3 for r in removed) >= 75
+    assert all(f"before {r.doc_id}" in r.text and f"after {r.doc_id}" in r.text for r in removed)
+
+
+def test_every_line_remains_somewhere(spark):
+    rows = corpus()
+    left = {line for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string, chunk string")
+                                                 ).collect() for line in (r.text or "").split("\n")}
+    assert {line for _, text, _ in rows for line in (text or "").split("\n")} <= left

@@ -1,11 +1,11 @@
 """Removing passages of several lines that are repeated across a corpus.
 
-A text's lines are grouped into chunks whose boundaries depend on the lines
-themselves: a rolling hash over the last few line hashes ends a chunk whenever
-it falls on a chosen value. The same passage is therefore cut the same way
-wherever it stands, apart from its first lines. Chunks of two lines or more
-that occur more than once in the corpus are kept at their first occurrence and
-removed elsewhere.
+A chunk begins at every line that is not blank and holds two or more such
+lines. It ends where a rolling hash over its line hashes says, so its end, too,
+depends on nothing outside it: a passage holds the same chunks wherever it
+stands, however short it is. Chunks that occur more than once in the corpus are
+kept at their first occurrence, and their lines are removed elsewhere. Of each
+removed line an earlier copy remains.
 
 Only hashes are compared for all chunks. The texts of chunks whose hash occurs
 more than once are then compared byte by byte, so a chance collision removes
@@ -25,34 +25,33 @@ from pyspark.sql import functions as F
 
 from twinscan.session import materialize, ship_package
 
-#: Line hashes that the rolling hash covers.
-WINDOW = 2
-#: A chunk ends at one line in this many, on average.
-MEAN_LINES = 2
+#: A chunk goes on beyond a line for one rolling hash in this many.
+GO_ON = 8
 #: Bits of the table of repeated hashes, as a power of two.
 TABLE_BITS = 25
 
 
-def chunks(text: str | None) -> list[tuple[int, int, int, int]]:
-    """(start line, end line, hash, number) of each chunk of two or more lines."""
+def chunks(text: str | None) -> list[tuple[int, int, int]]:
+    """(start line, end line, hash) of each chunk, by start line."""
     if not text or "\n" not in text:
         return []
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    out, start, number = [], 0, 0
-    for i in range(len(lines)):
-        rolling = 0
-        for h in hashes[max(0, i - WINDOW + 1):i + 1]:
-            rolling = (rolling * 0x9E3779B97F4A7C15 + h) & (2**64 - 1)
-        if i == len(lines) - 1 or (i > start and (rolling >> 32) % MEAN_LINES == 0):
-            if i > start:
-                own = np.array(hashes[start:i + 1], np.uint64).tobytes()
-                out.append((start, i + 1, xxhash.xxh64_intdigest(own), number))
-                number += 1
-            start = i + 1
+    lines = [(i, xxhash.xxh64_intdigest(line)) for i, line in enumerate(text.split("\n")) if line.strip()]
+    out = []
+    for first, (start, rolling) in enumerate(lines[:-1]):
+        for at in range(first + 1, len(lines)):
+            end, own = lines[at]
+            rolling = (rolling * 0x9E3779B97F4A7C15 + own) & (2**64 - 1)
+            if at == len(lines) - 1 or (rolling >> 32) % GO_ON:
+                out.append((start, end + 1, rolling))
+                break
     return out
 
 
+def repeated_lines(found: list[tuple[int, int, int]], kept: set[int]) -> set[int]:
+    """The lines of the chunks ``found`` that do not start at a line in ``kept``."""
+    return {line for start, end, _ in found if start not in kept for line in range(start, end)}
+
+
 def _slot(chunk_hash: int) -> int:
     return chunk_hash & ((1 << TABLE_BITS) - 1)
 
@@ -101,26 +100,23 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             for own, text in zip(batch["id"], batch["text"], strict=True):
                 found = [c for c in chunks(text) if _is_set(repeated.value, _slot(c[2]))]
                 lines = text.split("\n") if found else []
-                rows += [(own, number, "\n".join(lines[a:b])) for a, b, _, number in found]
-            yield pd.DataFrame(rows, columns=["id", "number", "chunk"])
+                rows += [(own, start, "\n".join(lines[start:end])) for start, end, _ in found]
+            yield pd.DataFrame(rows, columns=["id", "start", "chunk"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    first = (texts.mapInPandas(suspects, f"id {id_type}, number long, chunk string")
-             .groupBy("chunk").agg(F.min(F.struct("id", "number")).alias("first")))
-    kept = materialize(first.select("first.*").groupBy("id").agg(F.collect_set("number").alias("kept")), "kept_chunks")
+    first = (texts.mapInPandas(suspects, f"id {id_type}, start long, chunk string")
+             .groupBy("chunk").agg(F.min(F.struct("id", "start")).alias("first")))
+    kept = materialize(first.select("first.*").groupBy("id").agg(F.collect_set("start").alias("kept")), "kept_chunks")
 
-    def cut(text: pd.Series, kept_numbers: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, kept_starts: pd.Series) -> pd.DataFrame:
         out, removed = [], []
-        for own, keep in zip(text, kept_numbers, strict=True):
-            keep = () if keep is None else set(keep)
-            gone = [c for c in chunks(own) if c[3] not in keep and _is_set(repeated.value, _slot(c[2]))]
+        for own, keep in zip(text, kept_starts, strict=True):
+            found = [c for c in chunks(own) if _is_set(repeated.value, _slot(c[2]))]
+            gone = repeated_lines(found, set() if keep is None else set(keep))
             if gone:
-                lines = own.split("\n")
-                for a, b, _, _ in reversed(gone):
-                    del lines[a:b]
-                own = "\n".join(lines)
+                own = "\n".join(line for i, line in enumerate(own.split("\n")) if i not in gone)
             out.append(own)
-            removed.append(sum(b - a for a, b, _, _ in gone))
+            removed.append(len(gone))
         return pd.DataFrame({"text": out, "removed": removed})
 
     cleaned = F.pandas_udf(cut, "text string, removed long").asNondeterministic()
