@@ -34,10 +34,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def corpus_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current hand-in files, one row per existing path, from the upload
-    feed, written as the current-files table."""
-    return write_table(Corpus(spark, data_dir).files, scratch_path(spark, "current_files"))
+def corpus_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Current hand-in files, one row per existing path, from the upload feed,
+    written as table ``out`` (by default a new one). Running again on the same
+    feed gives the same table."""
+    return write_table(Corpus(spark, data_dir).files, out or scratch_path(spark, "current_files"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +51,12 @@ def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict_document_ids(Corpus(spark, data_dir).files)
 
 
-def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Current files that cannot become documents, with the first reason,
-    written as the quarantine table."""
+    written as table ``out`` (by default a new one)."""
     c = Corpus(spark, data_dir)
     bad = c.classified.where(F.col("reason").isNotNull()).select("path", "reason")
-    return write_table(bad, scratch_path(spark, "quarantine"))
+    return write_table(bad, out or scratch_path(spark, "quarantine"))
 
 
 def decode_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,9 +274,11 @@ def store_signatures_table(corpus: Corpus, path: str) -> DataFrame:
     return corpus.spark.read.parquet(path)
 
 
-def store_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signatures of all documents stored with the parameters that made them."""
-    return store_signatures_table(Corpus(spark, data_dir), scratch_path(spark, "signatures"))
+def store_signatures(spark: SparkSession, data_dir: str, params: ScanParams = DEFAULT,
+                     out: str | None = None) -> DataFrame:
+    """Signatures of all documents with the parameters that made them, stored
+    as table ``out`` (by default a new one)."""
+    return store_signatures_table(Corpus(spark, data_dir, params), out or scratch_path(spark, "signatures"))
 
 
 def signature_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
