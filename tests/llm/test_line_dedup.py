@@ -70,11 +70,18 @@ def test_short_passages_are_caught_whole(spark):
     # made-up texts: two shared lines, each time between other lines
     rows = [(i, f"before {i}\nfirst of {i // 2}\n\nsecond of {i // 2}\nafter {i}") for i in range(200)]
     removed = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert all(r.removed_lines == 0 for r in removed if r.doc_id % 2 == 0)
-    assert sum(r.removed_lines == 3 for r in removed) >= 75
+    assert all(r.removed_lines == (3 if r.doc_id % 2 else 0) for r in removed)
     assert all(f"before {r.doc_id}" in r.text and f"after {r.doc_id}" in r.text for r in removed)
 
 
+def test_long_passages_are_removed_to_their_last_line(spark):
+    # made-up texts: passages of two to nine lines, each in two documents
+    rows = [(i, "\n".join([f"before {i}", *(f"line {k} of {i // 2}" for k in range(2 + i // 2 % 8)), f"after {i}"]))
+            for i in range(400)]
+    for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.text == (f"before {r.doc_id}\nafter {r.doc_id}" if r.doc_id % 2 else rows[r.doc_id][1])
+
+
 def test_every_line_remains_somewhere(spark):
     rows = corpus()
     left = {line for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string, chunk string")

@@ -1,11 +1,10 @@
 """Removing passages of several lines that are repeated across a corpus.
 
-A chunk begins at every line that is not blank and holds two or more such
-lines. It ends where a rolling hash over its line hashes says, so its end, too,
-depends on nothing outside it: a passage holds the same chunks wherever it
-stands, however short it is. Chunks that occur more than once in the corpus are
-kept at their first occurrence, and their lines are removed elsewhere. Of each
-removed line an earlier copy remains.
+A chunk is a line that is not blank with the next such line, and one begins at
+every line but the last. So a passage holds the same chunks wherever it stands,
+and a longer passage that is repeated consists of repeated chunks. Chunks that
+occur more than once in the corpus are kept at their first occurrence, and
+their lines are removed elsewhere. Of each removed line an earlier copy remains.
 
 Only hashes are compared for all chunks. The texts of chunks whose hash occurs
 more than once are then compared byte by byte, so a chance collision removes
@@ -16,6 +15,7 @@ that fills up sends more texts to the comparison but changes no result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 from twinscan.session import materialize, ship_package
 
-#: A chunk goes on beyond a line for one rolling hash in this many.
-GO_ON = 8
 #: Bits of the table of repeated hashes, as a power of two.
 TABLE_BITS = 25
 
@@ -36,15 +34,8 @@ def chunks(text: str | None) -> list[tuple[int, int, int]]:
     if not text or "\n" not in text:
         return []
     lines = [(i, xxhash.xxh64_intdigest(line)) for i, line in enumerate(text.split("\n")) if line.strip()]
-    out = []
-    for first, (start, rolling) in enumerate(lines[:-1]):
-        for at in range(first + 1, len(lines)):
-            end, own = lines[at]
-            rolling = (rolling * 0x9E3779B97F4A7C15 + own) & (2**64 - 1)
-            if at == len(lines) - 1 or (rolling >> 32) % GO_ON:
-                out.append((start, end + 1, rolling))
-                break
-    return out
+    return [(start, end + 1, (first * 0x9E3779B97F4A7C15 + second) & (2**64 - 1))
+            for (start, first), (end, second) in pairwise(lines)]
 
 
 def repeated_lines(found: list[tuple[int, int, int]], kept: set[int]) -> set[int]:
