@@ -28,8 +28,10 @@ KINDS = ("assign", "access", "hex", "password")
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Places where a password may be written: a telling word, then the value.
-CONTEXT = re.compile(r"""\b(?ai:pass(?:word|wd|phrase|code)?|pwd|pin|secret|credentials?|login|auth)\b["']?"""
+#: Places where a password may be written: a telling word, then the value. The
+#: word may end a longer name (DB_PASSWORD, clientSecret), but not compass or spin.
+CONTEXT = re.compile(r"""(?:(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?|login|auth)"""
+                     r"""|(?<![A-Za-z])(?ai:pass|pin)|(?<=[a-z])(?:Pass|Pin))\b["']?"""
                      r"""(?:\x20*[:=]\x20*|\x20+(?ai:is|was|=>|->)\x20+)["']?([^\s"'<>]{6,})""")
 #: Decimal logarithm of the guesses from which a value counts as a secret.
 MIN_GUESSES = 8.0
@@ -106,11 +108,14 @@ def find_spans(text: str, words: dict[str, float]) -> list[tuple[int, int, str]]
     found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     known = list(found)
-    for m in CONTEXT.finditer(text):
+    at = 0
+    while m := CONTEXT.search(text, at):
         start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)"))
-        if end - start >= 6 and not any(a < end and start < b for a, b, _ in known) \
-                and guess_cost(text[start:end], words) >= MIN_GUESSES:
+        listed = any(a < end and start < b for a, b, _ in known)
+        secret = listed or end - start >= 6 and guess_cost(text[start:end], words) >= MIN_GUESSES
+        if secret and not listed:
             found.append((start, end, 3))
+        at = end if secret else start   # what is no secret may be a telling word, as in "login: password = ..."
     return [(a, b, KINDS[kind]) for a, b, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
