@@ -103,7 +103,10 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
 
 
 def find_spans(text: str, words: dict[str, float]) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all secrets, by start and then by kind as in KINDS."""
+    """(start, end, kind) of all secrets, by start and then by kind as in KINDS.
+
+    A password is listed beside secrets found by format that cover only a part of it.
+    """
     found = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
@@ -111,7 +114,7 @@ def find_spans(text: str, words: dict[str, float]) -> list[tuple[int, int, str]]
     at = 0
     while m := CONTEXT.search(text, at):
         start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)"))
-        listed = any(a < end and start < b for a, b, _ in known)
+        listed = any(a <= start and end <= b for a, b, _ in known)
         secret = listed or end - start >= 6 and guess_cost(text[start:end], words) >= MIN_GUESSES
         if secret and not listed:
             found.append((start, end, 3))
