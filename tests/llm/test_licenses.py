@@ -1,4 +1,6 @@
-from twinscan.llm.licenses import scan_licenses
+import textwrap
+
+from twinscan.llm.licenses import TEXTS, scan_licenses
 
 FILES = [
     (1, "a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy"),
@@ -35,6 +37,22 @@ def test_file_at_the_top_covers_all_folders(spark):
     assert {r.license for r in scan_licenses(df).collect()} == {"MIT"}
 
 
+def test_whole_licence_texts_are_known_at_any_line_width(spark):
+    rows = []
+    for path in TEXTS.glob("*.txt"):
+        # the holder is made up for the test
+        text = path.read_text(encoding="utf-8").replace("[year]", "2019").replace("[fullname]", "Jane Doe of Example Ltd.")
+        paragraphs = [" ".join(p.split()) for p in text.split("\n\n")]
+        for width in (60, 79, 100_000):
+            lines = "\n\n".join(textwrap.fill(p, width) for p in paragraphs).split("\n")
+            rows += [(path.stem, f"{path.stem}/{width}/LICENSE", "\n".join(lines)),
+                     (path.stem, f"{path.stem}/{width}/main.py", "\n".join(f"# {line}" for line in lines) + "\nrun()"),
+                     (path.stem, f"{path.stem}/{width}/src/other.py", "run()")]
+    got = scan_licenses(spark.createDataFrame(rows, "expected string, path string, text string")).collect()
+    assert len({r.expected for r in got}) == 15
+    assert [(r.path, r.license) for r in got if r.license != r.expected] == []
+
+
 def test_main_path_runs_no_python(spark):
     df = spark.createDataFrame([(1, "a", "b")], "doc_id long, path string, text string")
     plan = scan_licenses(df)._jdf.queryExecution().toString()

@@ -10,13 +10,17 @@ built from Spark's own functions.
 
 from __future__ import annotations
 
+import re
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinscan.session import materialize
 
-#: Typical wordings of notices and openings of licence texts, by SPDX identifier.
-TEMPLATES = (
+#: Typical wordings of notices and file headers, by SPDX identifier.
+HEADERS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -28,12 +32,21 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, the Creative Commons Attribution-ShareAlike 4.0 License."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the "
+                "License, or (at your option) any later version."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
     ("ISC", "Licensed under the ISC License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -41,9 +54,25 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain. The Unlicense."),
 )
-NOTICE = r"(?i)licen[cs]e|copyright|spdx|public domain|redistribut|hereby granted"
+NOTICE = (r"(?i)licen[cs]e|copyright|spdx|public domain|redistribut|hereby granted|neither the name|endorse or promote"
+          r"|permission to use|without fee|permission notice|provided .?.as is|noncommercial|sharealike|affero|\bgnu\b")
+#: Lines that only name who holds the copyright, which tell no licence.
+HOLDER = r"(?i)^\W*copyright\s+(\(c\)|©|\d|\[)(?!.*licen[cs]e)"
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
 TERM = r"([a-z]+|[0-9]+(?:\.[0-9]+)*)"
+#: Licence texts, each in a file named by its SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+
+@cache
+def standard_templates() -> tuple[tuple[str, str], ...]:
+    """(license, text) of the headers and of the licence texts. Each text is
+    there whole, as files without line breaks in their paragraphs show it, and
+    as the lines that are a file's notice otherwise."""
+    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    notices = [(name, "\n".join(line for line in text.split("\n")
+                                if re.search(NOTICE, line) and not re.search(HOLDER, line))) for name, text in texts]
+    return (*HEADERS, *notices, *texts)
 
 
 def _terms(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -52,10 +81,10 @@ def _terms(df: DataFrame, key: str, text: str) -> DataFrame:
             .groupBy(key, "term").agg(F.count("*").alias("tf")))
 
 
-def template_table(spark: SparkSession, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """(template, license, template_text), a row for each template."""
+def template_table(spark: SparkSession, templates: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """(template, license, template_text), a row for each template, by default of the standard ones."""
     rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("template_text"))
-                     for i, (name, text) in enumerate(templates)])
+                     for i, (name, text) in enumerate(templates or standard_templates())])
     return spark.range(1).select(F.explode(rows).alias("t")).select("t.*")
 
 
@@ -90,8 +119,8 @@ def match_notices(notices: DataFrame, templates: DataFrame, min_similarity: floa
     return (scored.select("notice_id", "best.*").join(names, "order").select("notice_id", "license", "similarity"))
 
 
-def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_similarity: float = 0.5,
-                  path_col: str = "path", text_col: str = "text") -> DataFrame:
+def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] | None = None,
+                  min_similarity: float = 0.5, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """The columns of ``files`` but its text, with license, similarity, found
     ('own', 'inherited' or 'none') and license_path (the licence file
     inherited from).
@@ -105,7 +134,7 @@ def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEM
     new = ("license", "similarity", "found", "license_path")
     kept = [c for c in files.columns if c != text_col and c.lower() not in new]
     path = F.col(path_col)
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(NOTICE))
+    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(NOTICE) & ~line.rlike(HOLDER))
     notice = F.when(F.col(text_col).rlike(NOTICE), F.array_join(lines, "\n"))
     rows = materialize(files.select(
         F.struct(*kept).alias("row"), path.alias("path"), F.regexp_replace(path, r"/?[^/]*$", "").alias("folder"),
