@@ -27,17 +27,33 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return found.where(F.col("found.lang") != UNDETERMINED).select("row.*")
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """(key, row): the rows of ``docs``, each with a number of its own. It is
+    written, as the numbers could differ each time they are computed."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: that with the smallest id."""
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id.
+
+    Rows are compared by their texts alone. So rows that share an id all stay
+    if their texts differ, and so do rows with a null id that duplicate
+    nothing; within a group, a null id comes last.
+    """
+    rows = with_keys(docs)
+    groups = near_duplicates(rows.select("key", "row.text"), id_col="key").select("key", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    kept = (groups.join(rows.select("key", "row.doc_id"), "key")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, row by row: others that
+    share their id stay."""
+    rows = with_keys(docs)
+    leaks = find_leaks(rows.select("key", "row.text"), read_table(spark, sf_dir, "benchmark"), id_col="key")
+    return rows.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

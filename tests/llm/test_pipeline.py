@@ -37,6 +37,18 @@ def test_each_stage_takes_effect(spark, tables):
     assert max(counts) - min(counts) <= 1
 
 
+def test_rows_with_null_or_shared_ids_count_by_their_texts(spark, tables):
+    leak = f"{sentence(50)} {ITEM} {sentence(51)}"
+    rows = [(1, sentence(1)), (1, sentence(2)), (None, sentence(3)), (None, sentence(1)), (None, sentence(4)),
+            (None, sentence(4)), (2, sentence(2)), (1, leak), (None, f"{sentence(52)} {ITEM} {sentence(53)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = [(1, sentence(1)), (1, sentence(2)), (None, sentence(3)), (None, sentence(4))]
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs, tables)
+    assert sorted(map(tuple, unique.collect()), key=str) == sorted([*whole, *rows[-2:]], key=str)
+    clean = corpus_pipeline.drop_leaked(spark, unique, tables)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(whole, key=str)
+
+
 def test_run_applies_all_stages(spark, tables):
     out = corpus_pipeline.run(spark, tables)
     assert out.columns == [*SCHEMA.replace(" long", "").replace(" string", "").split(", "), "row_number", "shard", "slot"]
