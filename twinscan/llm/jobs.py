@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinscan.llm.byte_pairs import BytePairs, byte_pair_functions, read_ranks, token_number
 from twinscan.llm.decontamination import find_leaks
 from twinscan.llm.language_id import fit_languages, language_column
 from twinscan.llm.line_dedup import remove_repeated_chunks
@@ -111,3 +112,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, query_step: int = 20)
     ``query_step``-th embedding with all others."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_k(vectors, F.col("vec_id") % query_step == 0)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): every document's tokens.
+
+    The checksums are those of the ids, as little-endian unsigned 32-bit
+    integers, and of the bytes that the ids decode to, so a token file made
+    elsewhere can be compared with the documents it came from.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encode, decode = byte_pair_functions(spark, BytePairs(read_ranks(vocabulary_path(ENGLISH_VOCABULARY, tokenizer_dir))))
+    return (docs.select("doc_id", encode("text").alias("ids"))
+            .select("doc_id", token_number(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2(decode("ids"), 256).alias("decoded_sha256")))
