@@ -17,6 +17,7 @@ from twinscan.llm.decontamination import find_leaks
 from twinscan.llm.language_id import fit_languages, language_column
 from twinscan.llm.line_dedup import remove_repeated_chunks
 from twinscan.llm.mixing import plan_mix, word_count
+from twinscan.llm.periodic_runs import periodic_runs, run_list
 from twinscan.llm.secret_scan import scan_secrets
 from twinscan.llm.sharding import shard_rows
 from twinscan.llm.simhash import near_duplicates
@@ -126,3 +127,25 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return (docs.select("doc_id", encode("text").alias("ids"))
             .select("doc_id", token_number(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2(decode("ids"), 256).alias("decoded_sha256")))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each of ``docs`` (doc_id, text), one row each.
+
+    (doc_id, n_runs, start, length, period, exponent_milli, runs_sha256,
+    collapsed_sha256): the number of runs; the run that repeats its period most
+    often, with 1,000 times that number, nulls if there is none; and checksums
+    of all runs and of the text without their repeats.
+    """
+    found = (docs.select("doc_id", periodic_runs(docs.sparkSession, F.col("text")).alias("found"))
+             .select("doc_id", run_list(F.col("found")).alias("runs"), "found.collapsed"))
+    # compared as products, as rounded quotients could be equal
+    worst = F.reduce("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                                F.lit("\n"))), "")
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), worst.alias("worst"),
+                         F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+                         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "worst.start", "worst.length", "worst.period",
+                    F.expr("worst.length * 1000 div worst.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
