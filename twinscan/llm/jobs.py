@@ -18,11 +18,12 @@ from twinscan.llm.language_id import fit_languages, language_column
 from twinscan.llm.line_dedup import remove_repeated_chunks
 from twinscan.llm.mixing import plan_mix, word_count
 from twinscan.llm.periodic_runs import periodic_runs, run_list
+from twinscan.llm.prefix_trie import conversation_paths, ending_checksums, prefix_trie
 from twinscan.llm.secret_scan import scan_secrets
 from twinscan.llm.sharding import shard_rows
 from twinscan.llm.simhash import near_duplicates
 from twinscan.llm.top_k import top_k
-from twinscan.session import read_table
+from twinscan.session import materialize, read_table
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ENGLISH_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -149,3 +150,18 @@ def repetition_report(docs: DataFrame) -> DataFrame:
                          F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
             .select("doc_id", "n_runs", "worst.start", "worst.length", "worst.period",
                     F.expr("worst.length * 1000 div worst.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The trie of conversations, one row for each distinct sequence of first turns.
+
+    (conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves,
+    saved_tokens, ends_sha256): see ``prefix_trie``. The checksum is that of
+    the ids of the conversations that end there. ``turns`` and
+    ``conversations`` are those of ``conversation_paths``.
+    """
+    paths = materialize(conversation_paths(turns, conversations), "paths")
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(bytearray()), 256))
+    return (prefix_trie(paths).join(ending_checksums(paths), "node", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                    F.col("saved").alias("saved_tokens"), ends.alias("ends_sha256")))
