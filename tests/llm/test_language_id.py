@@ -67,14 +67,16 @@ def test_texts_without_a_language(spark):
     model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
                           vocabulary_path(MULTILINGUAL_VOCABULARY))
     assert model.languages == ["de", "en"]
-    texts = [None, "", " 12 %%%", "— «42»", "The DOG", "und«Katze»", "x" * 5000, "the and " * 200_000]
+    texts = [None, "", " 12 %%%", "— «42» ½ ² ①", "The DOG", "und«Katze»", "x" * 5000, "the and " * 200_000]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.found for r in df.select("doc_id", language_column(df, model).alias("found")).orderBy("doc_id").collect()]
     assert [r.lang for r in got[:6]] == ["und"] * 4 + ["en", "de"] and got[7].lang == "en"
     assert [r.score for r in got[:4]] == [0.0] * 4 and all(0 < r.score <= 1 for r in got[4:])
     assert df.limit(0).select(language_column(df, model)).count() == 0
-    with pytest.raises(ValueError):
-        fit_languages(df.withColumn("lang", F.lit(None).cast("string")), vocabulary_path(MULTILINGUAL_VOCABULARY))
+    # without labels no language is known, but texts without a letter still are
+    empty = fit_languages(df.withColumn("lang", F.lit(None).cast("string")), vocabulary_path(MULTILINGUAL_VOCABULARY))
+    got = [r.found for r in df.select("doc_id", language_column(df, empty).alias("found")).orderBy("doc_id").collect()]
+    assert [tuple(r) for r in got] == [("und", 0.0)] * 4 + [(None, 0.0)] * 4
 
 
 def test_scores_do_not_depend_on_what_was_scored_before():

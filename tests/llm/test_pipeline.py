@@ -53,3 +53,20 @@ def test_run_applies_all_stages(spark, tables):
     out = corpus_pipeline.run(spark, tables)
     assert out.columns == [*SCHEMA.replace(" long", "").replace(" string", "").split(", "), "row_number", "shard", "slot"]
     assert out.count() > 0
+
+
+def test_languages_are_named_where_labels_are_missing(spark, tables):
+    rows = [(1, sentence(1), "en"), (2, sentence(2), None), (3, "12", None), (4, None, "en")]
+    found = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), tables)
+    assert sorted((r.doc_id, r.lang) for r in found.collect()) == [(1, "en"), (2, "en")]
+
+
+def test_without_labels_all_texts_with_a_letter_stay(spark, tables):
+    docs = spark.createDataFrame([(1, sentence(1), None), (2, "½ ² ①", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, tables).collect()] == [1]
+
+
+def test_an_empty_table_gives_no_rows(spark, tmp_dir):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, tmp_dir).count() == 0

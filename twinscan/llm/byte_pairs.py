@@ -154,9 +154,10 @@ class BytePairs:
         for pieces in texts:
             yield b"".join(map(memory.__getitem__, pieces))
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that ``encode`` read; an id outside the vocabulary is an error."""
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def decode_ids(ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    """The bytes that the ids stand for; an id outside the vocabulary is an error."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -173,7 +174,8 @@ def byte_pair_functions(spark: SparkSession, vocabulary: BytePairs):
     No string in a text is treated as a special token.
     """
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(vocabulary)   # as large as the vocabulary file, whatever the texts
+    # both are as large as the vocabulary file, whatever the texts
+    shared, pieces = map(spark.sparkContext.broadcast, (vocabulary, vocabulary.pieces))
 
     # "non-deterministic" keeps Spark from encoding again for every use of the result
     @F.pandas_udf("binary")
@@ -182,7 +184,7 @@ def byte_pair_functions(spark: SparkSession, vocabulary: BytePairs):
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.decode(i or b"") for i in ids], dtype=object)
+        return pd.Series([decode_ids(i or b"", pieces.value) for i in ids], dtype=object)
 
     return encode.asNondeterministic(), decode.asNondeterministic()
 

@@ -59,10 +59,11 @@ def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """(doc_id, held_out, lang_pred, score): every document's language.
 
     A fifth of the documents, chosen by a checksum of the id, is held out from
-    learning, so that the predictions can be judged on it.
+    learning, so that the predictions can be judged on it; rows without an id
+    are not. The language is null if no labelled text is there to learn from.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     model = fit_languages(docs.where(~held_out), vocabulary_path(MULTILINGUAL_VOCABULARY, tokenizer_dir))
     return (docs.select("doc_id", held_out.alias("held_out"), language_column(docs, model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))

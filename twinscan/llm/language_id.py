@@ -20,13 +20,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinscan.session import ship_package
 
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 #: Bytes of a word that are segmented together; longer runs of letters are cut.
 MAX_BYTES = 48
 #: Scales each byte's probability, so that products stay within floating point.
@@ -158,8 +159,9 @@ class LanguageModel:
             np.add.at(out, np.array(owner[a:a + 4096]), np.column_stack([logs, np.ones(len(block))]))
         return out
 
-    def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """(languages, posterior probabilities of these) of whole texts."""
+    def score(self, texts: list[str | None]) -> tuple[list[str | None], np.ndarray]:
+        """(languages, posterior probabilities of these) of whole texts. A model
+        without languages gives null for texts with a letter."""
         state = self._state
         total = np.zeros((len(texts), len(self.languages) + 1))
         start = 0
@@ -183,6 +185,8 @@ class LanguageModel:
                     total[i] = state["logs"][np.fromiter(map(rows.__getitem__, own), np.int64, len(own))].sum(axis=0)
             start = stop
         logs, has_letter = total[:, :-1], total[:, -1] > 0
+        if not self.languages:
+            return [None if ok else UNDETERMINED for ok in has_letter], np.zeros(len(texts))
         best = logs.argmax(axis=1)
         chance = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
         return ([self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter, strict=True)],
@@ -219,7 +223,8 @@ def fit_languages(labelled: DataFrame, vocabulary: str, rows_per_language: int =
 
     It is fitted on ``rows_per_language`` whole texts of each language, chosen
     by a hash of their id, and on their ``words_per_language`` most frequent
-    words. Rows whose text or language is null are left out. ``vocabulary``
+    words. Rows whose text or language is null are left out; if none remains
+    with a word, the model knows no language. ``vocabulary``
     is the path of a rank file, read where this function is called.
     """
     chosen = (labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -234,20 +239,19 @@ def fit_languages(labelled: DataFrame, vocabulary: str, rows_per_language: int =
     by_language: dict[str, dict[str, int]] = {}
     for lang, word, n, _ in words.toLocalIterator():
         by_language.setdefault(lang, {})[word] = n
-    if not by_language:
-        raise ValueError("no labelled text with a word to learn from")
     pieces = read_pieces(vocabulary)
     segmenter = Segmenter(pieces)
     languages = sorted(by_language)
     return LanguageModel(languages, pieces, np.column_stack(
-        [fit_pieces(segmenter, by_language[lang]) for lang in languages]))
+        [np.empty((len(segmenter.lengths), 0)), *[fit_pieces(segmenter, by_language[lang]) for lang in languages]]))
 
 
 def language_column(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> F.Column:
     """(lang string, score double) of a text column of ``docs``.
 
     ``lang`` is 'und' with score 0 if the text is null or has no letter; else
-    it is the likeliest language, with its probability among the languages.
+    it is the likeliest language, with its probability among the languages. A
+    model that knows no language gives null.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
