@@ -6,7 +6,8 @@ that go on, with the same columns; the last adds where each document lies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinscan.llm.decontamination import find_leaks
@@ -21,16 +22,30 @@ N_SHARDS = 16
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without a letter."""
+    """Drop documents without a language, which are null texts and those
+    without a letter, and name the language of those that have no label."""
     model = fit_languages(docs, vocabulary_path(MULTILINGUAL_VOCABULARY))
     found = docs.select(F.struct("*").alias("row"), language_column(docs, model).alias("found"))
-    return found.where(F.col("found.lang") != UNDETERMINED).select("row.*")
+    return (found.where(~F.col("found.lang").eqNullSafe(UNDETERMINED))
+            .select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang")).alias("row")).select("row.*"))
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """(key, row): the rows of ``docs``, each with a number of its own. It is
-    written, as the numbers could differ each time they are computed."""
-    return materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    """(key, row): the rows of ``docs``, each with a number of its own.
+
+    The number follows from the row's place in the files that ``docs`` is read
+    from, so it stays the same however often it is computed, and no copy of
+    the texts is needed. Rows that do not come straight from files are written first.
+    """
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        docs.select(*place)
+    except AnalysisException:
+        docs = materialize(docs, "rows")
+    files = (docs.select(place[0]).distinct()   # one row per file
+             .select("file_path", F.row_number().over(Window.orderBy("file_path")).cast("long").alias("file")))
+    return (docs.select(F.struct(*docs.columns).alias("row"), *place).join(F.broadcast(files), "file_path")
+            .select((F.shiftleft("file", 40) + F.col("row_index")).alias("key"), "row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
