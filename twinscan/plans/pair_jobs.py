@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinscan.operators.components import components_as_sets
-from twinscan.operators.pairs import ratio_test, verify_pairs
+from twinscan.operators.containment import contained_pairs
+from twinscan.operators.pairs import ratio_test, shingle_sets, verify_pairs
 from twinscan.operators.sketches import agreement, sketch
 from twinscan.params import DEFAULT, ScanParams
 from twinscan.plans.corpus import Corpus
@@ -105,6 +106,15 @@ def containment_matches(spark: SparkSession, data_dir: str, min_containment: flo
                     (F.col("n_shared") / F.col("n_part")).alias("containment")))
 
 
+def contained_hand_ins(spark: SparkSession, data_dir: str, k: int = 9, min_containment: float = 0.9) -> DataFrame:
+    """Hand-ins of which at least 90% of the shingles stand in another one,
+    over all assignments and whether or not the two share a bucket.
+
+    Long shingles are compared, as a large program holds most short ones by chance."""
+    documents = Corpus(spark, data_dir).documents
+    return contained_pairs(materialize(shingle_sets(documents, k), "long_shingle_sets"), min_containment)
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts held exactly by files of two or more hand-ins."""
     c = Corpus(spark, data_dir)
