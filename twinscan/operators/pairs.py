@@ -103,7 +103,8 @@ def token_sets(tokens: DataFrame, id_col: str, token_col: str) -> DataFrame:
 def equal_sets(sets: DataFrame) -> DataFrame:
     """(doc_id, first_id): the smallest id of the documents whose sets equal
     that of ``doc_id``."""
-    keyed = sets.select("doc_id", F.sha2(F.to_json("shingles"), 256).alias("key"))
+    # 128 bits of two differently seeded hashes
+    keyed = sets.select("doc_id", F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles")).alias("key"))
     first = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id"))
     return keyed.join(first, "key").select("doc_id", "first_id")
 

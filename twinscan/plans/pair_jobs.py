@@ -48,11 +48,14 @@ def suspect_sets(spark: SparkSession, data_dir: str, params: ScanParams = DEFAUL
 
 def copied_sets_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per suspect set with all members, written as table ``sets``
-    under ``out_dir`` (by default a new folder)."""
+    under ``out_dir`` (by default a new folder), beside the table
+    ``quarantine`` of the files that are no documents."""
     c = Corpus(spark, data_dir, materialize_documents=True)
     sets = (c.suspect_sets.groupBy("set_id")
             .agg(F.array_sort(F.collect_list("doc_id")).alias("doc_ids"), F.count("*").alias("n_docs")))
-    out = os.path.join(out_dir or scratch_path(spark, "copied_sets"), "sets")
+    folder = out_dir or scratch_path(spark, "copied_sets")
+    c.classified.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(os.path.join(folder, "quarantine"))
+    out = os.path.join(folder, "sets")
     sets.write.parquet(out)
     return spark.read.parquet(out)
 
