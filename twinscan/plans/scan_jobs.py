@@ -100,8 +100,8 @@ def shingle_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_table(shingle_rows(Corpus(spark, data_dir).documents))
 
 
-#: Parts in which the documents of one shingle are joined to its hashes.
-FANOUT_PARTS = 8
+#: Documents of one shingle that are joined to its hashes in one part.
+FANOUT_DOCS = 4096
 
 
 def band_fanout_rows(shingles: DataFrame, params: ScanParams = DEFAULT) -> DataFrame:
@@ -109,17 +109,19 @@ def band_fanout_rows(shingles: DataFrame, params: ScanParams = DEFAULT) -> DataF
     band, as the unoptimised scan emits them.
 
     A document's repeats of a shingle are counted first. Each distinct shingle
-    is hashed once and joined in ``FANOUT_PARTS`` parts by document, so the
-    documents of a frequent one are spread; bands and repeats are expanded last."""
+    is hashed once and joined in as many parts as its documents fill, so those
+    of a frequent one are spread; bands and repeats are expanded last."""
     salts, grid = params.salt_grid()
     counted = shingles.groupBy("doc_id", "shingle").agg(F.count("*").alias("n"))
     # few bytes become many rows here, so the number of tasks must not follow the bytes
     tasks = python_parallelism(shingles.sparkSession)
-    hashed = (counted.select("shingle").distinct().repartition(tasks)
+    parts = counted.groupBy("shingle").agg(F.ceil(F.count("*") / FANOUT_DOCS).cast("int").alias("parts"))
+    hashed = (parts.repartition(tasks)
               .withColumn("h", F.transform(F.array(*map(F.lit, salts)), lambda s: salted_hash(F.col("shingle"), s)))
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FANOUT_PARTS - 1))))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
               .repartition(tasks, "shingle", "part"))
-    hashed = (counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(FANOUT_PARTS)).cast("int"))
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    hashed = (counted.join(parts.where("parts > 1"), "shingle", "left").withColumn("part", part).drop("parts")
               .repartition(tasks, "shingle", "part").join(hashed, ["shingle", "part"]))
     places = F.array(*[F.array(*map(F.lit, own)) for own in grid])
     bands = F.transform(places, lambda own: F.transform(own, lambda i: F.get("h", i)))
@@ -243,7 +245,10 @@ def run_scan(corpus: Corpus, out_dir: str) -> DataFrame:
     sig_path = os.path.join(out_dir, "_signatures")
     sign_texts(documents, corpus.params).write.parquet(sig_path)
     signatures = spark.read.parquet(sig_path)
-    buckets = bucket_table(signatures)
+    # the groups and the counts both read the buckets
+    bucket_path = os.path.join(out_dir, "_buckets")
+    bucket_table(signatures).write.parquet(bucket_path)
+    buckets = spark.read.parquet(bucket_path)
     groups = buckets.where(F.col("n_docs") >= 2).select(
         "band_id", "signature", "doc_ids", report_line(F.col("doc_ids")).alias("line"))
     groups.write.parquet(os.path.join(out_dir, "buckets"))
