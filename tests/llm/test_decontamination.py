@@ -60,3 +60,11 @@ def test_empty_tables(spark, tables):
     items = spark.createDataFrame(tables[1], "item_id long, text string")
     assert find_leaks(docs, items.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_large_ids_stay_exact_beside_nulls(spark):
+    text, large = "one two three four five six seven eight nine ten", 2**53 + 1
+    docs = spark.createDataFrame([(large, text), (None, text)], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(large, text), (None, text)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {
+        (a, b) for a in (large, None) for b in (large, None)}

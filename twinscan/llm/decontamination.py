@@ -170,10 +170,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
     repeated rows on either side each give their own rows.
     """
     ship_package(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = (f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, "
-              f"item_id {items.schema['item_id'].dataType.simpleString()}, shared long, item_shingles long, "
-              "containment double")
+    # ids travel as strings, since pandas turns integers beside a null into floating-point numbers
+    source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    schema = f"`{id_col}` string, item_id string, shared long, item_shingles long, containment double"
+    types = {id_col: docs.schema[id_col].dataType, "item_id": items.schema["item_id"].dataType}
 
     def search(block: list[tuple[object, str | None]]) -> DataFrame:
         shared_items = docs.sparkSession.sparkContext.broadcast(block)
@@ -194,9 +194,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
                         ids, documents, n_words = [], [], 0
                 yield pd.DataFrame(rows, columns=names)
 
-        return source.mapInPandas(scan, schema)
+        found = source.mapInPandas(scan, schema)
+        return found.withColumns({name: found[name].cast(own) for name, own in types.items()})
 
-    blocks = _blocks(items.select("item_id", "text"))
+    blocks = _blocks(items.select(F.col("item_id").cast("string").alias("item_id"), "text"))
     first, second = next(blocks, []), next(blocks, None)
     if second is None:
         return search(first)
