@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinscan.functions.common_runs import longest_common_runs
+
 LINE_END = "\r\n|\n|\r"
 BLANKS = " \t"
 #: Shorter runs of common lines are no passage.
@@ -28,45 +29,11 @@ def _numbered(text: str) -> tuple[list[int], list[str]]:
     return [i for i, line in lines if line], [line for _, line in lines if line]
 
 
-def _common_runs(a: list[str], b: list[str]) -> list[tuple[int, int, int]]:
-    """(-length, start in a, start in b) of every run of equal lines that can
-    be extended at neither end, from ``MIN_LINES`` on."""
-    starts = defaultdict(list)
-    for j in range(len(b) - MIN_LINES + 1):
-        starts[tuple(b[j:j + MIN_LINES])].append(j)
-    runs = []
-    for i in range(len(a) - MIN_LINES + 1):
-        for j in starts.get(tuple(a[i:i + MIN_LINES]), ()):
-            if i and j and a[i - 1] == b[j - 1]:
-                continue
-            n = MIN_LINES
-            while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n]:
-                n += 1
-            runs.append((-n, i, j))
-    return runs
-
-
 def common_passages(text_a: str, text_b: str) -> list[tuple[int, int, int]]:
     """(first line in a, first line in b, number of lines) of the passages that
-    two texts share, the longest first; no line is in two of them.
-
-    Runs wait in a heap by length. One that has lost lines to a longer passage
-    goes back as the parts that are still free."""
+    two texts share, the longest first; no line is in two of them."""
     numbers_a, a = _numbered(text_a)
     numbers_b, b = _numbered(text_b)
-    runs = _common_runs(a, b)
-    heapq.heapify(runs)
-    taken_a, taken_b = bytearray(len(a)), bytearray(len(b))
-    passages = []
-    while runs:
-        n, i, j = heapq.heappop(runs)
-        n = -n
-        used = [x for x in range(n) if taken_a[i + x] or taken_b[j + x]]
-        if not used:
-            passages.append((numbers_a[i], numbers_b[j], n))
-            taken_a[i:i + n] = taken_b[j:j + n] = b"\1" * n
-            continue
-        for before, after in zip([-1, *used], [*used, n]):
-            if after - before - 1 >= MIN_LINES:
-                heapq.heappush(runs, (before + 1 - after, i + before + 1, j + before + 1))
-    return passages
+    number: dict[str, int] = {}
+    codes = [np.array([number.setdefault(line, len(number)) for line in lines], np.int64) for lines in (a, b)]
+    return [(numbers_a[i], numbers_b[j], n) for i, j, n in longest_common_runs(*codes, MIN_LINES)]
