@@ -1,20 +1,40 @@
 import random
 
-from twinscan.llm import line_dedup
-from twinscan.llm.line_dedup import chunks, remove_repeated_chunks
-
+import xxhash
 
-def plain(rows):
+from twinscan.llm import line_dedup
+from twinscan.llm.line_dedup import BASE, MARK_EVERY, MOST_LINES_ON, ROLLED_LINES, chunks, remove_repeated_chunks
+
+
+def plain_chunks(text, min_words):
+    """(start, end) of the chunks, by looking on from every line."""
+    lines = [(i, len(x.split()), xxhash.xxh64_intdigest(x)) for i, x in enumerate((text or "").split("\n")) if x.strip()]
+    found = set()
+    for s in range(len(lines)):
+        long_enough = None
+        for e in range(s + 2, len(lines) + 1):
+            if long_enough is None and sum(n for _, n, _ in lines[s:e]) >= min_words:
+                long_enough = e
+                found.add((lines[s][0], lines[e - 1][0] + 1))
+            if long_enough is not None:
+                rolled = sum(h * BASE**k for k, (*_, h) in enumerate(lines[max(e - ROLLED_LINES, 0):e])) % 2**64
+                if (rolled >> 33) % MARK_EVERY == 0 or e == min(len(lines), long_enough + MOST_LINES_ON):
+                    found.add((lines[s][0], lines[e - 1][0] + 1))
+                    break
+    return sorted(found)
+
+
+def plain(rows, min_words=20):
     """Keep each chunk's text only where it occurs first."""
     first = {}
     for doc, text, *_ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         lines = (text or "").split("\n")
-        for a, b, _ in chunks(text):
+        for a, b in plain_chunks(text, min_words):
             first.setdefault("\n".join(lines[a:b]), (doc, a))
     out = []
     for doc, text, *_ in rows:
         lines = (text or "").split("\n")
-        gone = {i for a, b, _ in chunks(text) for i in range(a, b)
+        gone = {i for a, b in plain_chunks(text, min_words) for i in range(a, b)
                 if doc is not None and first["\n".join(lines[a:b])] != (doc, a)}
         out.append((doc, "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(gone)))
     return sorted(out, key=str)
@@ -69,7 +89,7 @@ def test_empty_table(spark):
 def test_short_passages_are_caught_whole(spark):
     # made-up texts: two shared lines, each time between other lines
     rows = [(i, f"before {i}\nfirst of {i // 2}\n\nsecond of {i // 2}\nafter {i}") for i in range(200)]
-    removed = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"), min_words=2).collect()
     assert all(r.removed_lines == (3 if r.doc_id % 2 else 0) for r in removed)
     assert all(f"before {r.doc_id}" in r.text and f"after {r.doc_id}" in r.text for r in removed)
 
@@ -78,7 +98,7 @@ def test_long_passages_are_removed_to_their_last_line(spark):
     # made-up texts: passages of two to nine lines, each in two documents
     rows = [(i, "\n".join([f"before {i}", *(f"line {k} of {i // 2}" for k in range(2 + i // 2 % 8)), f"after {i}"]))
             for i in range(400)]
-    for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+    for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"), min_words=2).collect():
         assert r.text == (f"before {r.doc_id}\nafter {r.doc_id}" if r.doc_id % 2 else rows[r.doc_id][1])
 
 
@@ -87,3 +107,19 @@ def test_every_line_remains_somewhere(spark):
     left = {line for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string, chunk string")
                                                  ).collect() for line in (r.text or "").split("\n")}
     assert {line for _, text, _ in rows for line in (text or "").split("\n")} <= left
+
+
+def test_unrelated_functions_stay_whole(spark):
+    # made-up functions that only end alike
+    rows = [(1, "def first(a):\n    if a > 1:\n        return a\n    else:\n        return None"),
+            (2, "def second(rows, key):\n    if key in rows:\n        return rows[key]\n    else:\n        return None")]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == rows
+
+
+def test_short_lines_go_where_their_chunk_is_long_enough(spark):
+    # made-up code: thirty short lines in two otherwise different files
+    shared = "\n".join(f"x{i} = {i}" for i in range(30))
+    rows = [(i, f"own {i}\n{shared}\nend {i}") for i in range(2)]
+    got = {r.doc_id: r.removed_lines for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == 0 and got[1] >= 24
