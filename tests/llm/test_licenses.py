@@ -1,6 +1,9 @@
+import math
+import re
 import textwrap
+from collections import Counter
 
-from twinscan.llm.licenses import TEXTS, scan_licenses
+from twinscan.llm.licenses import HEADERS, TEXTS, scan_licenses, standard_templates
 
 FILES = [
     (1, "a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy"),
@@ -49,7 +52,7 @@ def test_whole_licence_texts_are_known_at_any_line_width(spark):
                      (path.stem, f"{path.stem}/{width}/main.py", "\n".join(f"# {line}" for line in lines) + "\nrun()"),
                      (path.stem, f"{path.stem}/{width}/src/other.py", "run()")]
     got = scan_licenses(spark.createDataFrame(rows, "expected string, path string, text string")).collect()
-    assert len({r.expected for r in got}) == 15
+    assert len({r.expected for r in got}) == 22
     assert [(r.path, r.license) for r in got if r.license != r.expected] == []
 
 
@@ -58,3 +61,35 @@ def test_main_path_runs_no_python(spark):
     plan = scan_licenses(df)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_a_licence_without_a_template_is_not_taken_for_another(spark):
+    unknown = {"Apache-2.0", "Artistic-1.0", "MIT"}
+    known = tuple(t for t in standard_templates() if t[0] not in unknown)
+    rows = [(name, f"{name}/LICENSE", (TEXTS / f"{name}.txt").read_text(encoding="utf-8")) for name in (*unknown, "LGPL-2.1", "GPL-1.0")]
+    got = scan_licenses(spark.createDataFrame(rows, "expected string, path string, text string"), known).collect()
+    assert {r.expected: r.license for r in got} == dict.fromkeys(unknown) | {"LGPL-2.1": "LGPL-2.1", "GPL-1.0": "GPL-1.0"}
+
+
+def test_a_notice_of_two_licences_tells_none(spark):
+    both = (("A-1", "alpha beta license gamma"), ("B-1", "alpha beta license delta"))
+    rows = [(1, "x/LICENSE", "alpha beta license"), (2, "y/LICENSE", "alpha beta license delta")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"), both).collect()
+    assert {r.doc_id: r.license for r in got} == {1: None, 2: "B-1"}
+
+
+def plain_cosine(text, template, templates):
+    def vector(t):
+        terms = Counter(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", t.lower()))
+        held = {w: sum(w in re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", x.lower()) for _, x in templates) for w in terms}
+        return {w: n * (math.log((1 + len(templates)) / (1 + held[w])) + 1) for w, n in terms.items()}
+
+    a, b = vector(text), vector(template)
+    return sum(a[w] * b.get(w, 0) for w in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+
+def test_similarity_is_the_cosine(spark):
+    text = "This License is like the MIT License, version 2.0 of nothing"
+    (row,) = scan_licenses(spark.createDataFrame([("f", text)], "path string, text string"), HEADERS, 0.0, max_distance=1.0).collect()
+    best = max((plain_cosine(text, t, HEADERS), name) for name, t in HEADERS)
+    assert row.license == best[1] and abs(row.similarity - best[0]) < 1e-8

@@ -47,10 +47,22 @@ HEADERS = (
     ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                  "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
                  "License, or (at your option) any later version."),
+    ("GPL-1.0", "Licensed under the GNU General Public License, version 1."),
+    ("LGPL-2.0", "Licensed under the GNU Library General Public License, version 2."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                 "License, or (at your option) any later version."),
+    ("GFDL-1.2", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+                 "Documentation License, Version 1.2 or any later version published by the Free Software Foundation."),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+                 "Documentation License, Version 1.3 or any later version published by the Free Software Foundation."),
+    ("Artistic-1.0", "Licensed under the Artistic License 1.0."),
     ("ISC", "Licensed under the ISC License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files, to deal in the Software without restriction."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain. The Unlicense."),
 )
@@ -60,6 +72,9 @@ NOTICE = (r"(?i)licen[cs]e|copyright|spdx|public domain|redistribut|hereby grant
 HOLDER = r"(?i)^\W*copyright\s+(\(c\)|©|\d|\[)(?!.*licen[cs]e)"
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([._-].*)?$"
 TERM = r"([a-z]+|[0-9]+(?:\.[0-9]+)*)"
+#: How far a notice may be from its licence, as a share of its distance to the next
+#: one; the distance is 1 less the cosine. Versions of one licence reach 0.95.
+MAX_DISTANCE = 0.96
 #: Licence texts, each in a file named by its SPDX identifier.
 TEXTS = Path(__file__).with_name("license_texts")
 
@@ -88,10 +103,11 @@ def template_table(spark: SparkSession, templates: tuple[tuple[str, str], ...] |
     return spark.range(1).select(F.explode(rows).alias("t")).select("t.*")
 
 
-def match_notices(notices: DataFrame, templates: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+def match_notices(notices: DataFrame, templates: DataFrame, min_similarity: float = 0.5, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """(notice_id, license, similarity) of notices (notice_id, notice) whose
-    best template has at least the given cosine; ties go to the template that
-    comes first.
+    best template has at least the given cosine and is clearly closer than any
+    other licence, by ``max_distance``. A notice that is about as close to two licences
+    is a third one's or names both, so it tells none.
 
     Terms are weighted by how few templates hold them; a term of no template
     weighs most.
@@ -112,15 +128,21 @@ def match_notices(notices: DataFrame, templates: DataFrame, min_similarity: floa
     lengths = own.groupBy("notice_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     dots = (own.select("notice_id", "weight", F.explode("uses").alias("use"))
             .groupBy("notice_id", "use.template").agg(F.sum(F.col("weight") * F.col("use.unit")).alias("dot")))
-    scored = (dots.join(lengths, "notice_id").withColumn("similarity", F.round(F.col("dot") / F.col("length"), 9))
-              .groupBy("notice_id").agg(F.max(F.struct("similarity", (-F.col("template")).alias("order"))).alias("best"))
-              .where(F.col("best.similarity") >= min_similarity))
-    names = F.broadcast(templates.select((-F.col("template")).alias("order"), "license"))
-    return (scored.select("notice_id", "best.*").join(names, "order").select("notice_id", "license", "similarity"))
+    names = F.broadcast(templates.select("template", "license"))
+    by_license = (dots.join(lengths, "notice_id").join(names, "template")
+                  .groupBy("notice_id", "license").agg(F.round(F.max(F.col("dot") / F.col("length")), 9).alias("similarity")))
+    # at most a row for each licence that has a template
+    ranked = by_license.groupBy("notice_id").agg(
+        F.sort_array(F.collect_list(F.struct("similarity", "license")), asc=False).alias("ranked"))
+    best, second = F.get("ranked", F.lit(0)), F.coalesce(F.get("ranked", F.lit(1))["similarity"], F.lit(0.0))
+    closer = (best["similarity"] > second) & (1 - best["similarity"] <= max_distance * (1 - second))
+    return (ranked.where((best["similarity"] >= min_similarity) & closer)
+            .select("notice_id", best["license"].alias("license"), best["similarity"].alias("similarity")))
 
 
 def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] | None = None,
-                  min_similarity: float = 0.5, path_col: str = "path", text_col: str = "text") -> DataFrame:
+                  min_similarity: float = 0.5, path_col: str = "path", text_col: str = "text",
+                  max_distance: float = MAX_DISTANCE) -> DataFrame:
     """The columns of ``files`` but its text, with license, similarity, found
     ('own', 'inherited' or 'none') and license_path (the licence file
     inherited from).
@@ -141,7 +163,8 @@ def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] | Non
         F.regexp_extract(path, r"[^/]*$", 0).rlike(LICENSE_FILE).alias("is_license"), notice.alias("notice")), "notices")
     rows = rows.withColumn("notice_id", F.sha2("notice", 256))
     notices = rows.where(F.col("notice").isNotNull()).groupBy("notice_id").agg(F.first("notice").alias("notice"))
-    matched = materialize(match_notices(notices, template_table(files.sparkSession, templates), min_similarity), "licenses")
+    matched = materialize(match_notices(notices, template_table(files.sparkSession, templates), min_similarity,
+                                        max_distance), "licenses")
     known = rows.drop("notice").join(matched, "notice_id", "left")
 
     holders = (known.where(F.col("is_license") & F.col("license").isNotNull())
