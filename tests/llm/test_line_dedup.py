@@ -9,19 +9,20 @@ from twinscan.llm.line_dedup import BASE, MARK_EVERY, MOST_LINES_ON, ROLLED_LINE
 def plain_chunks(text, min_words):
     """(start, end) of the chunks, by looking on from every line."""
     lines = [(i, len(x.split()), xxhash.xxh64_intdigest(x)) for i, x in enumerate((text or "").split("\n")) if x.strip()]
-    found = set()
+    shortest, marked = set(), set()
     for s in range(len(lines)):
         long_enough = None
         for e in range(s + 2, len(lines) + 1):
             if long_enough is None and sum(n for _, n, _ in lines[s:e]) >= min_words:
                 long_enough = e
-                found.add((lines[s][0], lines[e - 1][0] + 1))
+                shortest.add((lines[s][0], lines[e - 1][0] + 1))
             if long_enough is not None:
                 rolled = sum(h * BASE**k for k, (*_, h) in enumerate(lines[max(e - ROLLED_LINES, 0):e])) % 2**64
                 if (rolled >> 33) % MARK_EVERY == 0 or e == min(len(lines), long_enough + MOST_LINES_ON):
-                    found.add((lines[s][0], lines[e - 1][0] + 1))
+                    marked.add((lines[s][0], lines[e - 1][0] + 1))
                     break
-    return sorted(found)
+    ends = {e for _, e in shortest}
+    return sorted(shortest | {(s, e) for s, e in marked if e not in ends})
 
 
 def plain(rows, min_words=20):

@@ -4,7 +4,7 @@ Chunks are cut by content, so a passage holds the same ones wherever it stands.
 A rolling hash over the hashes of neighbouring lines marks where chunks may
 end. From every line that is not blank one chunk goes on to the first such mark,
 and one ends as soon as it is long enough, which also catches passages too short
-to hold a mark. A chunk has two lines or more and a least number of words:
+to hold a mark. The first is left out where chunks of the second kind hold all its lines. A chunk has two lines or more and a least number of words:
 without that, lines like ``else:`` and ``return None`` would be cut out of code
 that has nothing else in common. Chunks that occur more than once in the corpus
 are kept at their first occurrence, and their lines are removed elsewhere. Of
@@ -74,9 +74,11 @@ def chunks(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int,
     starts = np.arange(n_lines)
     shortest = np.maximum(np.searchsorted(words, np.array(words[:-1]) + min_words), starts + 2)
     starts, shortest = starts[shortest <= n_lines], shortest[shortest <= n_lines]
-    marked = np.append(marks, n_lines)[np.searchsorted(marks, shortest)]
-    places = np.unique(np.concatenate([np.stack([starts, end], axis=1)
-                                       for end in (shortest, np.minimum(marked, shortest + MOST_LINES_ON))]), axis=0)
+    marked = np.minimum(np.append(marks, n_lines)[np.searchsorted(marks, shortest)], shortest + MOST_LINES_ON)
+    # where a shortest chunk ends at the mark, those from the start on hold all lines up to it
+    further = ~np.isin(marked, shortest)
+    places = np.concatenate([np.stack([starts, shortest], axis=1), np.stack([starts[further], marked[further]], axis=1)])
+    places = places[np.lexsort((places[:, 1], places[:, 0]))]
     found = (sums[places[:, 1]] - sums[places[:, 0]]) * back[places[:, 0]]
     return [(numbers[start], numbers[end - 1] + 1, own) for (start, end), own in zip(places.tolist(), found.tolist(), strict=True)]
 
