@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from twinscan.operators.pairs import equal_sets
+from twinscan.operators.pairs import equal_sets, may_contain, may_reach, near_pairs, similar_pairs
 from twinscan.plans.durable import folder_scan
 from twinscan.plans.pair_jobs import prefix_pairs
 
@@ -32,6 +32,25 @@ def test_no_similar_pair_is_missed(spark, threshold):
         assert len(got) < len(pairs) / 2
 
 
+def test_dissimilar_candidates_do_not_leave_the_buckets(spark):
+    rng = random.Random(7)
+    sets = {}
+    for i in range(60):   # families of near copies, and parts of them
+        base = sets[i - 1] if i % 4 else set(rng.sample(range(10**6), 400))
+        sets[i] = set(rng.sample(sorted(base), 150 if i % 4 == 3 else len(base) - 15)) | set(rng.sample(range(10**6), 10))
+    table = spark.createDataFrame([(i, sorted(s), len(s)) for i, s in sets.items()], "doc_id long, shingles array<long>, n long")
+    # all are in one bucket
+    signatures = spark.createDataFrame([(i, b, [b]) for i in sets for b in (1, 2)], "doc_id long, band_id int, signature array<long>")
+    pairs = list(combinations(sets, 2))
+    similar = {(a, b): similarity(sets[a], sets[b]) for a, b in pairs if similarity(sets[a], sets[b]) >= 0.8}
+    near = {tuple(r) for r in near_pairs(signatures, table, may_reach(0.8)).collect()}
+    assert similar and set(similar) <= near and len(near) < 2 * len(similar)
+    assert {(r.doc_a, r.doc_b): r.jaccard for r in similar_pairs(signatures, table, 0.8).collect()} == similar
+    held = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.9 * min(len(sets[a]), len(sets[b]))}
+    near = {tuple(r) for r in near_pairs(signatures, table, may_contain(0.9)).collect()}
+    assert held - set(similar) and held <= near and len(near) < len(pairs) / 4
+
+
 def test_copies_have_one_link_each(spark):
     rows = [(i, ["ab,", "c"]) for i in range(3000)] + [(5000, ["ab", ",c"]), (5001, ["x"])]
     got = equal_sets(spark.createDataFrame(rows, "doc_id long, shingles array<string>"))
