@@ -72,3 +72,9 @@ def test_checksums_of_documents(spark, plain, tmp_dir):
         expected.add((i, len(ids), hashlib.sha256(b"".join(t.to_bytes(4, "little") for t in ids)).hexdigest(),
                       hashlib.sha256((text or "").encode()).hexdigest()))
     assert set(map(tuple, encoded_documents(spark, tmp_dir).collect())) == expected
+
+
+def test_documents_take_one_python_step(spark, tmp_dir):
+    spark.createDataFrame([(1, "Hello")], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    plan = encoded_documents(spark, tmp_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

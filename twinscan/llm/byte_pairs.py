@@ -189,6 +189,25 @@ def byte_pair_functions(spark: SparkSession, vocabulary: BytePairs):
     return encode.asNondeterministic(), decode.asNondeterministic()
 
 
+def round_trip_function(spark: SparkSession, vocabulary: BytePairs):
+    """``round_trip(text)``: a struct of the text's ``ids`` and the bytes that
+    these decode to, ``decoded``.
+
+    Where both are wanted, one Python worker a task makes them. ``encode`` and
+    ``decode`` one after the other keep two, each with its own vocabulary.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        ids = pd.Series(list(shared.value.encode(texts)), dtype=object)
+        decoded = pd.Series([decode_ids(i, shared.value.pieces) for i in ids], dtype=object)
+        return pd.DataFrame({"ids": ids, "decoded": decoded})
+
+    return round_trip.asNondeterministic()
+
+
 def token_number(ids: Column) -> Column:
     """How many tokens binary ``ids`` hold."""
     return (F.length(ids) / 4).cast("long")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinscan.llm.byte_pairs import BytePairs, byte_pair_functions, read_ranks, token_number
+from twinscan.llm.byte_pairs import BytePairs, read_ranks, round_trip_function, token_number
 from twinscan.llm.decontamination import find_leaks
 from twinscan.llm.language_id import fit_languages, language_column
 from twinscan.llm.line_dedup import remove_repeated_chunks
@@ -125,10 +125,10 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     elsewhere can be compared with the documents it came from.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encode, decode = byte_pair_functions(spark, BytePairs(read_ranks(vocabulary_path(ENGLISH_VOCABULARY, tokenizer_dir))))
-    return (docs.select("doc_id", encode("text").alias("ids"))
-            .select("doc_id", token_number(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                    F.sha2(decode("ids"), 256).alias("decoded_sha256")))
+    round_trip = round_trip_function(spark, BytePairs(read_ranks(vocabulary_path(ENGLISH_VOCABULARY, tokenizer_dir))))
+    return (docs.select("doc_id", round_trip("text").alias("t"))
+            .select("doc_id", token_number(F.col("t.ids")).alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+                    F.sha2("t.decoded", 256).alias("decoded_sha256")))
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:
