@@ -111,9 +111,8 @@ def approx_frequent_shingles(spark: SparkSession, data_dir: str, support: float
 def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles 0.5, 0.9 and 0.99 of exact Jaccard among the
     candidate pairs of each assignment (percentile_approx, accuracy 10000)."""
-    from twinscan.plans.pair_jobs import _pairs_in_assignment
     c = Corpus(spark, data_dir, materialize_documents=True)
-    p = _pairs_in_assignment(c.pair_similarity, c)
+    p = c.similarity_in_assignments
     qs = F.percentile_approx("jaccard", [0.5, 0.9, 0.99], 10000)
     return (p.groupBy("assignment_id").agg(qs.alias("v"))
             .select("assignment_id", F.posexplode("v").alias("i", "value"))
