@@ -23,15 +23,6 @@ from twinscan.plans.corpus import Corpus
 from twinscan.session import materialize, scratch_path
 
 
-def _pairs_in_assignment(pairs: DataFrame, c: Corpus) -> DataFrame:
-    """Pairs whose two documents have submissions rows of the same assignment,
-    with that assignment_id."""
-    a = c.submissions.select(F.col("submission_id").alias("doc_a"), F.col("assignment_id"))
-    b = c.submissions.select(F.col("submission_id").alias("doc_b"), F.col("assignment_id").alias("_asg_b"))
-    return (pairs.join(a, "doc_a").join(b, "doc_b")
-            .where(F.col("assignment_id") == F.col("_asg_b")).drop("_asg_b"))
-
-
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_a, doc_b, n_bands) for pairs sharing at least one bucket."""
     return Corpus(spark, data_dir).pairs
@@ -174,7 +165,7 @@ def find_similar_to(spark: SparkSession, data_dir: str, q: int | None = None) ->
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs per assignment by Jaccard tenth."""
     c = Corpus(spark, data_dir, materialize_documents=True)
-    p = _pairs_in_assignment(c.pair_similarity, c)
+    p = c.similarity_in_assignments
     tenth = F.expr("(n_shared * 10) div n_union")
     return (p.select("assignment_id", (tenth / F.lit(10.0)).alias("bin"))
             .groupBy("assignment_id", "bin").agg(F.count("*").alias("n_pairs")))
@@ -198,8 +189,8 @@ def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_false_positive_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each assignment's candidate pairs that fail verification."""
     c = Corpus(spark, data_dir, materialize_documents=True)
-    candidates = _pairs_in_assignment(c.pairs, c).groupBy("assignment_id").agg(F.count("*").alias("n_candidates"))
-    passed = _pairs_in_assignment(c.verified, c).groupBy("assignment_id").agg(F.count("*").alias("n_passed"))
+    candidates = c.in_one_assignment(c.pairs).groupBy("assignment_id").agg(F.count("*").alias("n_candidates"))
+    passed = c.in_one_assignment(c.verified).groupBy("assignment_id").agg(F.count("*").alias("n_passed"))
     return (candidates.join(passed, "assignment_id", "left")
             .select("assignment_id", "n_candidates",
                     (F.col("n_candidates") - F.coalesce("n_passed", F.lit(0))).alias("n_failed"))
@@ -224,8 +215,8 @@ def assignment_similarity_summary(spark: SparkSession, data_dir: str) -> DataFra
     asg = c.submissions.select(F.col("submission_id").alias("doc_id"), "assignment_id")
     docs = c.documents.select("doc_id").distinct().join(asg, "doc_id")
     n_docs = docs.groupBy("assignment_id").agg(F.count("*").alias("n_docs"))
-    cand = _pairs_in_assignment(c.pairs, c).groupBy("assignment_id").agg(F.count("*").alias("n_candidate_pairs"))
-    ver = _pairs_in_assignment(c.verified, c).groupBy("assignment_id").agg(F.count("*").alias("n_verified_pairs"))
+    cand = c.in_one_assignment(c.pairs).groupBy("assignment_id").agg(F.count("*").alias("n_candidate_pairs"))
+    ver = c.in_one_assignment(c.verified).groupBy("assignment_id").agg(F.count("*").alias("n_verified_pairs"))
     sets = c.suspect_sets
     sizes = sets.groupBy("set_id").agg(F.count("*").alias("size"))
     sus = (sets.join(sizes, "set_id").join(docs, "doc_id")
