@@ -5,7 +5,10 @@ from itertools import combinations
 
 import pytest
 
-from twinscan.operators.pairs import equal_sets, may_contain, may_reach, near_pairs, similar_pairs
+from twinscan.operators import pairs as pair_search
+from twinscan.operators.minhash import sign_sets, sign_texts
+from twinscan.operators.pairs import (equal_sets, may_contain, may_reach, near_pairs, shingle_sets, similar_distinct_pairs,
+                                      similar_pairs)
 from twinscan.plans.durable import folder_scan
 from twinscan.plans.pair_jobs import prefix_pairs
 
@@ -67,3 +70,27 @@ def test_hidden_files_are_reported_as_skipped(spark, tmp_path):
     skipped = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert sorted((os.path.basename(r.path), r.reason) for r in skipped) == [
         (".4.py", "skipped_name"), ("_3.py", "skipped_name"), ("notes.py", "bad_id")]
+
+
+@pytest.mark.parametrize("together", [4, 1000])
+def test_copies_are_compared_once(spark, monkeypatch, together):
+    monkeypatch.setattr(pair_search, "COMPARED_TOGETHER", together)   # with 4, the bucket is split among cells
+    rng = random.Random(3)
+    first = set(rng.sample(range(10**6), 300))
+    near = set(sorted(first)[:290])
+    sets = {i: first if i % 3 else near for i in range(20)} | {20: set(rng.sample(range(10**6), 300))}
+    table = spark.createDataFrame([(i, sorted(s), len(s)) for i, s in sets.items()], "doc_id long, shingles array<long>, n long")
+    signatures = spark.createDataFrame([(i, 1, [1]) for i in sets], "doc_id long, band_id int, signature array<long>")
+    distinct = similar_distinct_pairs(signatures, table, equal_sets(table)).collect()
+    assert [tuple(r) for r in distinct] == [(0, 1, 290, 300, 290 / 300)]
+    got = sorted((r.doc_a, r.doc_b, r.n_shared, r.n_union, r.jaccard) for r in similar_pairs(signatures, table).collect())
+    assert got == [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]), similarity(sets[a], sets[b]))
+                   for a, b in combinations(range(20), 2)]
+
+
+def test_sets_are_signed_as_their_texts(spark):
+    rows = [(1, "print('h\u00e9llo \U0001f600\x00\x00')"), (1, "x = 1"), (2, "abc"), (3, "a\x00\x00\x00"), (4, None), (None, "some text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    by_text = {(r.doc_id, r.band_id): r.signature for r in sign_texts(docs).collect()}
+    by_set = {(r.doc_id, r.band_id): r.signature for r in sign_sets(shingle_sets(docs, 3)).collect()}
+    assert by_set == by_text and {doc_id for doc_id, _ in by_set} == {1, 3}
