@@ -107,3 +107,10 @@ def test_shingle_statistics(spark, small_dir, doc_sets):
     order = sorted(want.items(), key=lambda kv: (-kv[1], [ord(c) for c in kv[0]]))[:100]
     assert [(r.shingle, r.n_docs) for r in top] == order
     assert [r.rank for r in top] == list(range(1, len(order) + 1))
+
+
+def test_candidates_of_one_assignment_are_formed_alone(spark, small_dir):
+    c = Corpus(spark, small_dir, materialize_documents=True)
+    expected = {(r.assignment_id, r.doc_a, r.doc_b) for r in c.in_one_assignment(c.pairs).collect()}
+    got = [tuple(r) for r in c.pairs_in_assignments.collect()]
+    assert expected and set(got) == expected and len(got) == len(expected)
