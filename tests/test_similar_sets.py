@@ -7,8 +7,8 @@ import pytest
 
 from twinscan.operators import pairs as pair_search
 from twinscan.operators.minhash import sign_sets, sign_texts
-from twinscan.operators.pairs import (equal_sets, may_contain, may_reach, near_pairs, shingle_sets, similar_distinct_pairs,
-                                      similar_pairs)
+from twinscan.operators.pairs import (equal_sets, may_contain, may_reach, near_pairs, shared_buckets, shingle_sets,
+                                      similar_distinct_pairs, similar_pairs)
 from twinscan.plans.durable import folder_scan
 from twinscan.plans.pair_jobs import prefix_pairs
 
@@ -94,3 +94,9 @@ def test_sets_are_signed_as_their_texts(spark):
     by_text = {(r.doc_id, r.band_id): r.signature for r in sign_texts(docs).collect()}
     by_set = {(r.doc_id, r.band_id): r.signature for r in sign_sets(shingle_sets(docs, 3)).collect()}
     assert by_set == by_text and {doc_id for doc_id, _ in by_set} == {1, 3}
+
+
+def test_documents_that_meet_in_many_buckets_are_listed_once(spark):
+    rows = [(key, doc) for key in range(1, 51) for doc in (4, 9)] + [(60, 4), (60, 9), (60, 2), (70, 5)]
+    buckets = shared_buckets(spark.createDataFrame(rows, "key long, doc_id long"))
+    assert sorted(map(tuple, buckets.collect())) == [(1, [4, 9]), (60, [2, 4, 9])]
